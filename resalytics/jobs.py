@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resalytics.plans import sales
+from resalytics.plans import sales, shipping
 from resalytics.sources.tables import Tables
 
 
@@ -72,3 +72,57 @@ def delivery_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
 def time_to_first_sale_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sales.time_to_first_sale_curve(t.products, t.order_lines)
+
+
+# ---- shipping --------------------------------------------------------------
+
+
+def _leads(t: Tables) -> DataFrame:
+    return shipping.shipment_lead_times(t.tickets, t.ticket_history, t.order_lines)
+
+
+def ticket_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shipping.ticket_current_state(Tables(spark, data_dir).ticket_history)
+
+
+def ticket_effective_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return shipping.ticket_effective_dates(t.tickets, t.ticket_history)
+
+
+def shipment_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _leads(Tables(spark, data_dir))
+
+
+def shipping_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shipping.shipping_daily_outcomes(_leads(Tables(spark, data_dir)))
+
+
+def lead_time_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shipping.lead_time_bands(_leads(Tables(spark, data_dir)))
+
+
+def shipping_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shipping.shipping_medians(_leads(Tables(spark, data_dir)))
+
+
+def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shipping.shipping_performance(_leads(Tables(spark, data_dir)))
+
+
+def shipper_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shipping.shipper_monthly_performance(_leads(Tables(spark, data_dir)))
+
+
+def delivery_time_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shipping.delivery_time_quantiles_approx(_leads(Tables(spark, data_dir)))
+
+
+def shipment_ticket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return shipping.shipment_ticket_gaps(t.order_lines, t.tickets)
+
+
+def validate_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return shipping.validate_ticket_history(t.tickets, t.ticket_history)
