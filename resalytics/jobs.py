@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resalytics.plans import sales, shipping
+from resalytics.plans import catalogue, refunds, sales, shipping
 from resalytics.sources.tables import Tables
 
 
@@ -126,3 +126,88 @@ def shipment_ticket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return shipping.validate_ticket_history(t.tickets, t.ticket_history)
+
+
+# ---- catalogue -------------------------------------------------------------
+
+
+def product_last_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.product_last_update(Tables(spark, data_dir).product_history)
+
+
+def relisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.relisted_products(Tables(spark, data_dir).products)
+
+
+def product_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return catalogue.product_status_as_of(t.product_history, t.products)
+
+
+def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return catalogue.listing_lifetime(t.products, t.product_history)
+
+
+def orphan_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return catalogue.orphan_history_rows(t.product_history, t.products)
+
+
+def seller_catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.seller_catalogue_summary(Tables(spark, data_dir).products)
+
+
+def listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.listing_groups(Tables(spark, data_dir).products)
+
+
+def listing_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.listing_price_histogram(Tables(spark, data_dir).products)
+
+
+def unknown_sku_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return catalogue.unknown_sku_lines(t.order_lines, t.tickets, t.products)
+
+
+# ---- refunds ---------------------------------------------------------------
+
+
+def refund_responsibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refunds.refund_responsibility(t.refunds, t.order_lines)
+
+
+def refund_bypass_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refunds.refund_bypass_flags(t.refunds, t.order_lines, t.products, t.product_history)
+
+
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refunds.user_activity(Tables(spark, data_dir).order_lines)
+
+
+def bypass_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refunds.bypass_ratio(t.refunds, t.order_lines, t.products, t.product_history)
+
+
+def bypass_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refunds.bypass_suspects(t.refunds, t.order_lines, t.products, t.product_history)
+
+
+def refund_rate_by_reason_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refunds.refund_rate_by_reason_monthly(t.refunds, t.order_lines)
+
+
+def validate_refund_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refunds.validate_refund_dates(t.refunds, t.order_lines)
+
+
+def repeat_trade_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refunds.repeat_trade_pairs(t.order_lines, t.refunds)
