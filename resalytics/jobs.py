@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resalytics.plans import catalogue, refunds, sales, shipping
+from resalytics.plans import catalogue, experiments, refunds, sales, shipping
 from resalytics.sources.tables import Tables
 
 
@@ -211,3 +211,49 @@ def validate_refund_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_trade_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return refunds.repeat_trade_pairs(t.order_lines, t.refunds)
+
+
+# ---- experiments -----------------------------------------------------------
+
+
+def experiment_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.experiment_exposure(Tables(spark, data_dir).sessions())
+
+
+def catalogue_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.catalogue_hits(Tables(spark, data_dir).sessions())
+
+
+def product_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.product_hits(Tables(spark, data_dir).sessions())
+
+
+def cart_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.cart_hits(Tables(spark, data_dir).sessions())
+
+
+def first_touch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.first_touch_orders(Tables(spark, data_dir).sessions())
+
+
+def experiment_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.experiment_funnel_daily(Tables(spark, data_dir).sessions())
+
+
+def experiment_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return experiments.experiment_order_lines(t.order_lines, t.products, t.sessions())
+
+
+def orders_after_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.orders_after_catalogue(Tables(spark, data_dir).sessions())
+
+
+def variant_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return experiments.variant_order_metrics(t.order_lines, t.products, t.sessions())
+
+
+def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return experiments.experiment_report(t.sessions(), t.order_lines, t.products)
