@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resalytics.plans import catalogue, experiments, refunds, sales, shipping
+from resalytics.plans import buyers, catalogue, experiments, refunds, sales, shipping, web
 from resalytics.sources.tables import Tables
 
 
@@ -257,3 +257,63 @@ def variant_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return experiments.experiment_report(t.sessions(), t.order_lines, t.products)
+
+
+def variant_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.variant_conversion_test(Tables(spark, data_dir).sessions())
+
+
+def variant_sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.variant_sample_ratio_check(Tables(spark, data_dir).sessions())
+
+
+def visitor_variant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.visitor_variant_conflicts(Tables(spark, data_dir).sessions())
+
+
+# ---- buyers and sellers ----------------------------------------------------
+
+
+def buyer_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.buyer_tenure(Tables(spark, data_dir).order_lines)
+
+
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.repeat_buyers(Tables(spark, data_dir).order_lines)
+
+
+def buyer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.buyer_rfm(Tables(spark, data_dir).order_lines)
+
+
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.buyer_cohort_retention(Tables(spark, data_dir).order_lines)
+
+
+def seller_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return buyers.seller_monthly_scorecard(t.order_lines, t.refunds, _leads(t))
+
+
+# ---- web analytics ---------------------------------------------------------
+
+
+def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.page_transition_counts(Tables(spark, data_dir).sessions())
+
+
+def session_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.session_step_funnel(Tables(spark, data_dir).sessions())
+
+
+def daily_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.daily_unique_visitors_approx(Tables(spark, data_dir).sessions())
+
+
+def landing_page_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.landing_page_bounce_rate(Tables(spark, data_dir).sessions())
+
+
+def unattributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return web.unattributed_orders(t.order_lines, t.sessions())

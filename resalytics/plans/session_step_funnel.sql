@@ -1,0 +1,37 @@
+-- Per day: sessions reaching catalogue, product page, cart and purchase in that order.
+WITH hits AS (
+    SELECT s.fullVisitorId, s.visitId, s.date, s.table_suffix, unnest(s.hits) AS h FROM sessions s
+)
+, flagged AS (
+    SELECT fullVisitorId, visitId, date, table_suffix, h.hitNumber AS n,
+        COALESCE(regexp_matches(h.page.pagePathLevel1,
+          '^/search|^/nouveaux-produits|^/chaises|/meubles|^/mobilier-de-jardin-terrasse|^/decorer|^/art|^/kids-enfant-vintage|^/selections|^/eclairer|^/furniture|^/lighting|^/decor|^/seating|^/new-products|^/garden-accessories|^/kids'), FALSE) AS s1,
+        COALESCE(h.type = 'PAGE' AND h.page.pagePathLevel1 IN ('/produit/', '/product/'), FALSE) AS s2,
+        COALESCE(h.eventInfo.eventAction = 'Add to cart', FALSE) AS s3,
+        h."transaction".transactionId IS NOT NULL AS s4
+    FROM hits
+), sessions_all AS (
+    SELECT DISTINCT fullVisitorId, visitId, date FROM sessions
+), reach AS (
+    SELECT a.fullVisitorId, a.visitId, a.date,
+        EXISTS (SELECT 1 FROM flagged x WHERE x.fullVisitorId = a.fullVisitorId AND x.visitId = a.visitId AND x.date = a.date AND x.s1) AS r1,
+        EXISTS (SELECT 1 FROM flagged x JOIN flagged y USING (fullVisitorId, visitId, date, table_suffix)
+                WHERE x.fullVisitorId = a.fullVisitorId AND x.visitId = a.visitId AND x.date = a.date
+                  AND x.s1 AND y.s2 AND x.n < y.n) AS r2,
+        EXISTS (SELECT 1 FROM flagged x JOIN flagged y USING (fullVisitorId, visitId, date, table_suffix)
+                JOIN flagged z USING (fullVisitorId, visitId, date, table_suffix)
+                WHERE x.fullVisitorId = a.fullVisitorId AND x.visitId = a.visitId AND x.date = a.date
+                  AND x.s1 AND y.s2 AND z.s3 AND x.n < y.n AND y.n < z.n) AS r3,
+        EXISTS (SELECT 1 FROM flagged x JOIN flagged y USING (fullVisitorId, visitId, date, table_suffix)
+                JOIN flagged z USING (fullVisitorId, visitId, date, table_suffix)
+                JOIN flagged w USING (fullVisitorId, visitId, date, table_suffix)
+                WHERE x.fullVisitorId = a.fullVisitorId AND x.visitId = a.visitId AND x.date = a.date
+                  AND x.s1 AND y.s2 AND z.s3 AND w.s4 AND x.n < y.n AND y.n < z.n AND z.n < w.n) AS r4
+    FROM sessions_all a
+)
+SELECT CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date, CAST(COUNT(*) AS BIGINT) AS sessions,
+       CAST(COUNT(CASE WHEN r1 THEN 1 END) AS BIGINT) AS step1_catalogue,
+       CAST(COUNT(CASE WHEN r2 THEN 1 END) AS BIGINT) AS step2_product,
+       CAST(COUNT(CASE WHEN r3 THEN 1 END) AS BIGINT) AS step3_cart,
+       CAST(COUNT(CASE WHEN r4 THEN 1 END) AS BIGINT) AS step4_purchase
+FROM reach GROUP BY 1
