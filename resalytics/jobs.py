@@ -9,8 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pathlib import PurePosixPath
+
 from resalytics.plans import buyers, catalogue, experiments, refunds, sales, shipping, web
-from resalytics.sources.tables import Tables
+from resalytics.session import ensure_checkpoint_dir, stream_checkpoint_root, table_root
+from resalytics.sources import ingest
+from resalytics.streaming import exposure as exposure_stream
+from resalytics.streaming import order_lines as order_line_stream
+from resalytics.streaming import tickets as ticket_stream
+from resalytics.sources.tables import Tables, table_path
+
+
+def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a job keeps a table it maintains for the data folder `data_dir`.
+
+    Tables live under the session's warehouse folder, one subfolder per
+    input folder, so jobs over different inputs never share a table.
+    """
+    return f"{table_root(spark)}/resalytics/{PurePosixPath(data_dir.rstrip('/')).name}/{table}"
+
+
+def stream_checkpoint(spark: SparkSession, data_dir: str, stream: str) -> str:
+    """Checkpoint folder (offsets, state, commits) of a streaming job over `data_dir`."""
+    return f"{stream_checkpoint_root(spark)}/resalytics/{PurePosixPath(data_dir.rstrip('/')).name}/{stream}"
 
 
 # ---- sales -----------------------------------------------------------------
@@ -317,3 +338,90 @@ def landing_page_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def unattributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return web.unattributed_orders(t.order_lines, t.sessions())
+
+
+# ---- loading ---------------------------------------------------------------
+
+
+def ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return ingest.ingest_order_lines(
+        spark,
+        table_path(data_dir, "order_lines"),
+        output_path(spark, data_dir, "ingested_order_lines"),
+        output_path(spark, data_dir, "ingested_order_lines_quarantine"),
+    )
+
+
+def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return ingest.upsert_order_lines(Tables(spark, data_dir).order_lines, output_path(spark, data_dir, "current_order_lines"))
+
+
+def ingest_session_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_session_shards(spark, data_dir, output_path(spark, data_dir, "session_hits"))
+
+
+def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.validate_sessions(
+        spark,
+        data_dir,
+        output_path(spark, data_dir, "sessions_quarantine"),
+        output_path(spark, data_dir, "sessions_clean"),
+    )
+
+
+# ---- streaming -------------------------------------------------------------
+# Each streaming job reads its table's files in `data_dir` as a stream, runs
+# until every file present has been processed (a restart resumes from the
+# checkpoint), and returns the table the stream maintains.
+
+
+def stream_current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    table = output_path(spark, data_dir, "streamed_order_lines")
+    query = order_line_stream.start_current_order_lines(
+        order_line_stream.read_order_line_stream(spark, data_dir, "order_lines.parquet"),
+        table,
+        output_path(spark, data_dir, "streamed_order_lines_quarantine"),
+        stream_checkpoint(spark, data_dir, "current_order_lines"),
+    )
+    query.awaitTermination()
+    return ingest.read_current_order_table(spark, table).select(*ingest.ORDER_COLUMNS)
+
+
+def stream_daily_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    daily = output_path(spark, data_dir, "streamed_daily_gmv")
+    query = order_line_stream.start_daily_gmv(
+        order_line_stream.read_order_line_stream(spark, data_dir, "order_lines.parquet"),
+        output_path(spark, data_dir, "streamed_daily_gmv_lines"),
+        daily,
+        stream_checkpoint(spark, data_dir, "daily_gmv"),
+    )
+    query.awaitTermination()
+    return order_line_stream.read_daily_gmv(spark, daily)
+
+
+def stream_ticket_effective_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    table = output_path(spark, data_dir, "streamed_ticket_effective_dates")
+    query = ticket_stream.start_ticket_effective_dates(
+        ticket_stream.read_ticket_history_stream(spark, data_dir, "ticket_history.parquet"),
+        table,
+        stream_checkpoint(spark, data_dir, "ticket_effective_dates"),
+    )
+    query.awaitTermination()
+    return ticket_stream.read_ticket_effective_dates(spark, Tables(spark, data_dir).tickets, table)
+
+
+def stream_intraday_exposure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    tables = exposure_stream.ExposureTables(output_path(spark, data_dir, "streamed_exposure"))
+    query = exposure_stream.start_exposure_counts(
+        exposure_stream.read_session_stream(spark, data_dir, "sessions.parquet"),
+        tables,
+        stream_checkpoint(spark, data_dir, "exposure_counts"),
+    )
+    query.awaitTermination()
+    return exposure_stream.read_exposure_counts(spark, tables)

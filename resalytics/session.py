@@ -49,3 +49,31 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if conf_dir:
         return conf_dir
     return spark.sparkContext.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure `DataFrame.checkpoint()` has a folder; return it.
+
+    The cluster's `spark.checkpoint.dir` is used when set. Only when neither it
+    nor a context checkpoint folder exists is one created under the session's
+    warehouse folder.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{table_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def table_root(spark: SparkSession) -> str:
+    """Folder under which jobs write the tables they maintain: the session's warehouse folder."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def stream_checkpoint_root(spark: SparkSession) -> str:
+    """Stable folder for streaming-query checkpoints (offsets and state), so a restart resumes."""
+    configured = spark.conf.get("spark.sql.streaming.checkpointLocation", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
+    return (configured or f"{table_root(spark)}/_checkpoints").rstrip("/") + "/streams"

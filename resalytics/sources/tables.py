@@ -71,6 +71,19 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def column_names(name: str) -> list[str]:
+    """Top-level column names of a flat marketplace table, without needing a session."""
+    names, depth, start = [], 0, 0
+    ddl = SCHEMAS[name] + ","
+    for i, ch in enumerate(ddl):
+        depth += ch in "(<"
+        depth -= ch in ")>"
+        if ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
