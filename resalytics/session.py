@@ -26,8 +26,10 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "resalytics") -> SparkSession:
-    """A local session with the Spark UI off, sized for one machine."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "resalytics", conf: dict[str, str] | None = None
+) -> SparkSession:
+    """A local session with the Spark UI off, sized for one machine; `conf` adds settings."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -36,7 +38,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "resal
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
-    for key, value in REPORT_CONF.items():
+    for key, value in {**REPORT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -15,8 +15,15 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app="resalytics-tests")
+def spark(tmp_path_factory):
+    # Tables that jobs maintain, and checkpoints, go to a folder of this test run.
+    warehouse = tmp_path_factory.mktemp("warehouse")
+    session = local_session(
+        cores=4,
+        shuffle_partitions=4,
+        app="resalytics-tests",
+        conf={"spark.sql.warehouse.dir": str(warehouse), "spark.checkpoint.dir": str(warehouse / "_checkpoints")},
+    )
     yield session
     session.stop()
 
