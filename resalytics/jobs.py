@@ -234,6 +234,12 @@ def repeat_trade_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return refunds.repeat_trade_pairs(t.order_lines, t.refunds)
 
 
+def refund_trade_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, data_dir)
+    return refunds.refund_trade_components(t.order_lines, t.refunds)
+
+
 # ---- experiments -----------------------------------------------------------
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resalytics.functions.dates import month_start, parse_dmy, utc_date
+from resalytics.operators.components import connected_components
 from resalytics.operators.orders import current_order_lines, post_cancel_lines
 from resalytics.plans.catalogue import product_last_update, relisted_flags
 
@@ -340,3 +341,27 @@ def repeat_trade_pairs(order_lines: DataFrame, refunds: DataFrame, min_orders: i
     return pairs.where(F.col("n_orders") >= min_orders).select(
         "customer_id", "seller_id", "n_orders", "n_lines", "n_refunded", "first_order_at", "last_order_at"
     )
+
+
+def refund_trade_components(
+    order_lines: DataFrame,
+    refunds: DataFrame,
+    reasons: Sequence[str] = IN_SCOPE_REASONS,
+    excluded_parties: Sequence[str] = EXCLUDED_PARTIES,
+) -> DataFrame:
+    """Users grouped into connected sets by refunded trades.
+
+    Each current post-cancel line with an in-scope refund (same order number
+    and sku) links its buyer and its seller; the sets of users joined by such
+    links can reveal rings trading among themselves and refunding. Returns
+    one row per linked user: `component_id`, the smallest user id of the set,
+    and `component_size`, the number of users in it.
+    """
+    refunded = in_scope(refunds, reasons, excluded_parties).select("order_number", "sku").distinct()
+    trades = post_cancel_lines(order_lines).select(
+        "order_number", F.col("product_sku").alias("sku"), F.col("customer_id").alias("src"), F.col("seller_id").alias("dst")
+    )
+    edges = trades.join(refunded, ["order_number", "sku"], "left_semi").select("src", "dst")
+    members = connected_components(edges).select(F.col("node").alias("user_id"), F.col("component").alias("component_id"))
+    sizes = members.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return members.join(sizes, "component_id").select("user_id", "component_id", "component_size")
