@@ -101,11 +101,20 @@ def session_step_funnel(sessions: DataFrame) -> DataFrame:
     )
 
 
-def daily_unique_visitors_approx(sessions: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Approximate distinct visitors (HyperLogLog++) and exact hits per day and content group.
+def daily_unique_visitors_approx(sessions: DataFrame, relative_sd: float | None = None) -> DataFrame:
+    """Distinct visitors and exact hits per day and content group (NULL is a group).
 
     Hits of repeated session rows are removed with a distinct on narrow hit
-    keys before counting.
+    keys. By default visitors are counted exactly in two aggregations: hits
+    per (day, group, visitor), then visitors and hits per (day, group). Both
+    combine map-side, so the shuffle carries at most one row per visitor,
+    group and day from each task, and no group is ever held whole.
+
+    With `relative_sd` set, visitors come from a HyperLogLog++ sketch instead
+    (`approx_count_distinct`). Spark's sketch is dense: every (day, group)
+    carries 2^p registers in every task, whatever its size, and in small
+    groups a register collision already misses one visitor in ten, so the
+    exact count is both tighter and, with many groups, cheaper.
     """
     hits = sessions.select(
         *SESSION_ROW, "date", F.explode("hits").alias("h")
@@ -115,9 +124,15 @@ def daily_unique_visitors_approx(sessions: DataFrame, relative_sd: float = 0.005
         F.col("h.hitNumber").alias("hitNumber"),
         F.col("h.contentGroup.contentGroup5").alias("content_group"),
     ).distinct()
-    return hits.groupBy(parse_yyyymmdd("date").alias("date"), "content_group").agg(
-        F.approx_count_distinct("fullVisitorId", relative_sd).alias("visitors"),
-        F.count(F.lit(1)).alias("hits"),
+    day = parse_yyyymmdd("date").alias("date")
+    if relative_sd is not None:
+        return hits.groupBy(day, "content_group").agg(
+            F.approx_count_distinct("fullVisitorId", relative_sd).alias("visitors"),
+            F.count(F.lit(1)).alias("hits"),
+        )
+    per_visitor = hits.groupBy(day, "content_group", "fullVisitorId").agg(F.count(F.lit(1)).alias("n"))
+    return per_visitor.groupBy("date", "content_group").agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum("n").alias("hits")
     )
 
 
