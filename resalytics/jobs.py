@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pathlib import PurePosixPath
 
 from resalytics.plans import buyers, catalogue, experiments, refunds, sales, shipping, web
-from resalytics.session import ensure_checkpoint_dir, stream_checkpoint_root, table_root
+from resalytics.session import ensure_checkpoint_dir, materialize, stream_checkpoint_root, table_root
 from resalytics.sources import ingest
 from resalytics.streaming import exposure as exposure_stream
 from resalytics.streaming import order_lines as order_line_stream
@@ -124,11 +124,13 @@ def lead_time_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipping_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shipping.shipping_medians(_leads(Tables(spark, data_dir)))
+    # Lead times feed the daily, weekly and monthly medians: computed once.
+    return shipping.shipping_medians(materialize(_leads(Tables(spark, data_dir))))
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shipping.shipping_performance(_leads(Tables(spark, data_dir)))
+    # Lead times feed the daily measures and the three median grains: computed once.
+    return shipping.shipping_performance(materialize(_leads(Tables(spark, data_dir))))
 
 
 def shipper_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +285,9 @@ def variant_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return experiments.experiment_report(t.sessions(), t.order_lines, t.products)
+    # The exposed hits feed the crediting, the funnel and the catalogue-order
+    # branches: the nested sessions are exploded once, not once per branch.
+    return experiments.experiment_report(t.sessions(), t.order_lines, t.products, reuse=materialize)
 
 
 def variant_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ to the cluster configuration. `local_session` is for running on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 REPORT_CONF = {
     # Dates and hours are reported in UTC.
@@ -79,3 +81,19 @@ def stream_checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     return (configured or f"{table_root(spark)}/_checkpoints").rstrip("/") + "/streams"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once as Parquet into the checkpoint folder and return it read back.
+
+    For an intermediate that several branches of one report read: they then
+    scan its columnar files, pruned to the columns each branch needs, instead
+    of each recomputing it from the raw tables. The files sit in the
+    cluster's shared checkpoint folder, so losing an executor loses nothing,
+    and the plan read back starts from them. Each call writes a folder of
+    its own.
+    """
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
