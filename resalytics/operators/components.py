@@ -10,8 +10,9 @@ Each round is a few aggregations and joins keyed by node id: neighbour
 minima are partial aggregates, so a node touching a third of all edges costs
 one combined row per map task, and the join that hands that minimum back to
 the node's edges is split by adaptive skew handling. No neighbourhood is ever
-gathered into one row. Every round's edges are checkpointed to the cluster's
-checkpoint folder, so the plan and the recovery lineage stay one round long.
+gathered into one row. Every round's edges are written as Parquet to the
+cluster's checkpoint folder (`session.materialize`), so the plan and the
+recovery lineage stay one round long.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resalytics.session import materialize
+
 SRC, DST = "src", "dst"
 
 
@@ -34,7 +37,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
         directed.where(F.col(DST) > F.col(SRC))
         .join(smallest, SRC)
         .select(F.col(DST).alias(SRC), F.col("_m").alias(DST))
-        .distinct()
     )
 
 
@@ -46,11 +48,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     to_neighbours = (
         lower.join(smallest, SRC).where(F.col(DST) != F.col("_m")).select(F.col(DST).alias(SRC), F.col("_m").alias(DST))
     )
-    return to_node.unionByName(to_neighbours).distinct()
+    return to_node.unionByName(to_neighbours)
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, as (larger, smaller)."""
+    """Each undirected edge once, as (larger, smaller).
+
+    The star steps may emit an edge several times (at most once per edge
+    they read); this is the one place a round removes the repeats.
+    """
     return edges.select(F.greatest(SRC, DST).alias(SRC), F.least(SRC, DST).alias(DST)).distinct()
 
 
@@ -59,19 +65,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     NULL ends make no edge; an edge from a node to itself only adds the node.
     Returns `node` and `component`, the smallest node id of its component.
-    The edges are checkpointed each round, so the session needs a checkpoint
-    folder (`SparkContext.setCheckpointDir`).
+    The edges of each round are written to the session's checkpoint folder.
     """
     edges = edges.where(F.col(SRC).isNotNull() & F.col(DST).isNotNull())
     nodes = edges.select(F.col(SRC).alias("node")).unionByName(edges.select(F.col(DST).alias("node"))).distinct()
-    current = _canonical(edges.where(F.col(SRC) != F.col(DST))).checkpoint()
+    current = materialize(_canonical(edges.where(F.col(SRC) != F.col(DST))))
     for _ in range(max_rounds):
-        reduced = _canonical(_small_star(_large_star(current))).checkpoint()
+        reduced = materialize(_canonical(_small_star(_large_star(current))))
         # Compare the rounds edge by edge instead of by count: a round can
         # swap edges while keeping their number.
-        same = reduced.join(current, [SRC, DST], "left_anti").isEmpty() and current.join(
-            reduced, [SRC, DST], "left_anti"
-        ).isEmpty()
+        same = (
+            reduced.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), [SRC, DST], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .isEmpty()
+        )
         current = reduced
         if same:
             break
