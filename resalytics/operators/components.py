@@ -60,6 +60,21 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest(SRC, DST).alias(SRC), F.least(SRC, DST).alias(DST)).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether canonical edges (larger, smaller) form stars around each component's smallest node.
+
+    That holds when no node links to two smaller nodes and no node that a
+    larger one links to has a smaller neighbour itself: every edge then joins
+    a leaf to a centre that is smaller than all its leaves. The rounds keep
+    the components unchanged, so the centre is the component's smallest
+    node. Checked on the edges alone, so a graph that is already a set of
+    stars (a pair of users, say) needs no round at all.
+    """
+    twice = edges.groupBy(SRC).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(SRC)
+    centre_with_lower = edges.select(F.col(DST).alias(SRC)).join(edges.select(SRC), SRC, "left_semi")
+    return twice.unionByName(centre_with_lower).isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Component of every node of `edges` (columns `src`, `dst`, comparable ids).
 
@@ -67,24 +82,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     Returns `node` and `component`, the smallest node id of its component.
     The edges of each round are written to the session's checkpoint folder.
     """
-    edges = edges.where(F.col(SRC).isNotNull() & F.col(DST).isNotNull())
+    # Written once: the node list and the first round both read the edges.
+    edges = materialize(edges.where(F.col(SRC).isNotNull() & F.col(DST).isNotNull()).select(SRC, DST))
     nodes = edges.select(F.col(SRC).alias("node")).unionByName(edges.select(F.col(DST).alias("node"))).distinct()
     current = materialize(_canonical(edges.where(F.col(SRC) != F.col(DST))))
-    for _ in range(max_rounds):
-        reduced = materialize(_canonical(_small_star(_large_star(current))))
-        # Compare the rounds edge by edge instead of by count: a round can
-        # swap edges while keeping their number.
-        same = (
-            reduced.withColumn("_new", F.lit(True))
-            .join(current.withColumn("_old", F.lit(True)), [SRC, DST], "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-            .isEmpty()
-        )
-        current = reduced
-        if same:
-            break
-    else:
-        raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+    rounds = 0
+    while not _settled(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+        current = materialize(_canonical(_small_star(_large_star(current))))
+        rounds += 1
     # Settled: every edge links a node to its component's smallest node.
     linked = current.select(F.col(SRC).alias("node"), F.col(DST).alias("component"))
     return nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
