@@ -16,13 +16,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from resalytics.plans import sales, shipping
+from resalytics.plans import reference_sql, sales, shipping
 from resalytics.sources import ingest
 from resalytics.sources.current_table import last_commit
-from resalytics.sources.tables import schema_of
+from resalytics.sources.tables import read_table, schema_of
+from resalytics.streaming import exposure as exposure_stream
 from resalytics.streaming import order_lines as order_line_stream
 from resalytics.streaming import tickets as ticket_stream
-from tests.oracle import as_bag
+from tests.oracle import as_bag, assert_matches_sql
 
 
 def ts(day: int, hour: int, minute: int = 0) -> dt.datetime:
@@ -193,3 +194,33 @@ def test_stream_ticket_effective_dates_accepts_late_rows(spark, feed_dir):
         "t2": (dt.date(2024, 3, 22), "fallback"),
         "t3": (None, None),
     }
+
+
+def test_stream_exposure_counts_resume_over_split_shards(spark, odd, tmp_path):
+    """The odd-rows sessions (repeated rows included) land as three files; copies may fall in different files."""
+    sessions = read_table(spark, odd, "sessions").coalesce(1).withColumn(
+        "_file", F.pmod(F.monotonically_increasing_id(), F.lit(3))
+    )
+    landing = tmp_path / "landing"
+
+    def land_part(i: int) -> None:
+        staging = tmp_path / f"staging-{i}"
+        sessions.where(F.col("_file") == i).drop("_file").coalesce(1).write.parquet(str(staging))
+        part = next(p for p in staging.iterdir() if p.name.endswith(".parquet"))
+        landing.mkdir(exist_ok=True)
+        os.replace(part, landing / f"shard-{i}.parquet")
+
+    tables = exposure_stream.ExposureTables(str(tmp_path / "counts"))
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def run():
+        stream = exposure_stream.read_session_stream(spark, str(landing), max_files_per_trigger=1)
+        exposure_stream.start_exposure_counts(stream, tables, checkpoint).awaitTermination()
+
+    land_part(0)
+    land_part(1)
+    run()
+    land_part(2)
+    run()
+    result = exposure_stream.read_exposure_counts(spark, tables)
+    assert_matches_sql(result, odd, reference_sql("stream_intraday_exposure_counts"))
