@@ -11,6 +11,12 @@ Each micro-batch emits the tickets whose aggregates changed; a `foreachBatch`
 sink turns them into effective dates and merges them into a results table
 keyed by ticket, the row of the latest batch winning. Tickets with no history
 at all are added when the table is read, from the static ticket table.
+
+State holds two small values per ticket and never expires, since a row of
+any age must still be folded in; with many millions of tickets, run the
+query with the RocksDB state store
+(`spark.sql.streaming.stateStore.providerClass`) so state lives on local
+disk rather than in executor memory.
 """
 
 from __future__ import annotations
