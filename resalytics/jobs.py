@@ -2,22 +2,35 @@
 
 A job reads the marketplace tables of `data_dir` (see `sources.tables`) and
 calls one report of `resalytics.plans` on them. Nothing is collected: the
-caller decides whether to show, write or count the result.
+caller decides whether to show, write or count the result. Loading and
+streaming jobs also maintain tables under the session's warehouse folder and
+return them as stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+import hashlib
 from pathlib import PurePosixPath
 
+from pyspark.sql import DataFrame, SparkSession
+
 from resalytics.plans import buyers, catalogue, experiments, refunds, sales, shipping, web
 from resalytics.session import ensure_checkpoint_dir, materialize, stream_checkpoint_root, table_root
 from resalytics.sources import ingest
+from resalytics.sources.tables import Tables, table_path
 from resalytics.streaming import exposure as exposure_stream
 from resalytics.streaming import order_lines as order_line_stream
 from resalytics.streaming import tickets as ticket_stream
-from resalytics.sources.tables import Tables, table_path
+
+
+def _data_key(data_dir: str) -> str:
+    """Folder name for tables derived from `data_dir`: its name plus a digest of the full path.
+
+    Two input folders with the same name (say two copies of one day's feed)
+    then never share a maintained table or a stream checkpoint.
+    """
+    path = data_dir.rstrip("/")
+    return f"{PurePosixPath(path).name}-{hashlib.sha1(path.encode()).hexdigest()[:10]}"
 
 
 def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -26,12 +39,12 @@ def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
     Tables live under the session's warehouse folder, one subfolder per
     input folder, so jobs over different inputs never share a table.
     """
-    return f"{table_root(spark)}/resalytics/{PurePosixPath(data_dir.rstrip('/')).name}/{table}"
+    return f"{table_root(spark)}/resalytics/{_data_key(data_dir)}/{table}"
 
 
 def stream_checkpoint(spark: SparkSession, data_dir: str, stream: str) -> str:
     """Checkpoint folder (offsets, state, commits) of a streaming job over `data_dir`."""
-    return f"{stream_checkpoint_root(spark)}/resalytics/{PurePosixPath(data_dir.rstrip('/')).name}/{stream}"
+    return f"{stream_checkpoint_root(spark)}/resalytics/{_data_key(data_dir)}/{stream}"
 
 
 # ---- sales -----------------------------------------------------------------
