@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from resalytics.operators.components import connected_components
 
@@ -47,3 +49,17 @@ def test_components_match_union_find(spark, name, edges):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == union_find(edges)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from([f"n{i}" for i in range(12)] + [None]), st.sampled_from([f"n{i}" for i in range(12)])),
+        max_size=25,
+    )
+)
+def test_components_property(spark, edges):
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == union_find(edges)
