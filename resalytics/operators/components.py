@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resalytics.session import materialize
+from resalytics.session import materialize, remove_scratch, scratch_folder
 
 SRC, DST = "src", "dst"
 
@@ -85,12 +85,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     # Written once: the node list and the first round both read the edges.
     edges = materialize(edges.where(F.col(SRC).isNotNull() & F.col(DST).isNotNull()).select(SRC, DST))
     nodes = edges.select(F.col(SRC).alias("node")).unionByName(edges.select(F.col(DST).alias("node"))).distinct()
-    current = materialize(_canonical(edges.where(F.col(SRC) != F.col(DST))))
+    spark = edges.sparkSession
+    folder = scratch_folder(spark)
+    current = materialize(_canonical(edges.where(F.col(SRC) != F.col(DST))), folder)
     rounds = 0
     while not _settled(current):
         if rounds == max_rounds:
             raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
-        current = materialize(_canonical(_small_star(_large_star(current))))
+        used, folder = folder, scratch_folder(spark)
+        current = materialize(_canonical(_small_star(_large_star(current))), folder)
+        remove_scratch(spark, used)
         rounds += 1
     # Settled: every edge links a node to its component's smallest node.
     linked = current.select(F.col(SRC).alias("node"), F.col(DST).alias("component"))

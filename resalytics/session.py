@@ -83,7 +83,23 @@ def stream_checkpoint_root(spark: SparkSession) -> str:
     return (configured or f"{table_root(spark)}/_checkpoints").rstrip("/") + "/streams"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder name under the checkpoint folder, deleted when the application ends."""
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder made by `scratch_folder` before the application ends."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write `df` once as Parquet into the checkpoint folder and return it read back.
 
     For an intermediate that several branches of one report read: they then
@@ -91,9 +107,11 @@ def materialize(df: DataFrame) -> DataFrame:
     of each recomputing it from the raw tables. The files sit in the
     cluster's shared checkpoint folder, so losing an executor loses nothing,
     and the plan read back starts from them. Each call writes a folder of
-    its own.
+    its own, removed when the application ends; a caller that can tell
+    earlier that it is no longer needed passes a `scratch_folder` and removes
+    it with `remove_scratch`.
     """
     spark = df.sparkSession
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    folder = f"{folder or scratch_folder(spark)}/rows"
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
