@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resalytics.llm.ann import build_index, search_index
 from resalytics.llm.byte_bpe import ByteBPE, token_count
 from resalytics.llm.embedding_dedup import near_duplicate_vectors
+from resalytics.llm.html_text import extract_text
 from resalytics.llm.line_dedup import drop_repeated_lines
 from resalytics.llm.mixing import mix
+from resalytics.llm.quality import score_quality
 from resalytics.llm.secret_scan import RULES, scan_versions
 from resalytics.llm.sharding import assign_shards
 from resalytics.llm.simhash import near_duplicate_classes
@@ -102,3 +105,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of each vector at a cosine of 0.9 or more."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors of largest inner product with every twentieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors, k=20), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document and whether it is kept."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_quality(documents).select("doc_id", "quality", "kept")
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each page and its length."""
+    pages = extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
