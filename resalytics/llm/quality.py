@@ -18,13 +18,13 @@ nothing to say for it and is rejected; an empty corpus gives an empty result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from operator import eq
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -52,9 +52,6 @@ STOP_WORDS = frozenset(
     "le la les de des et est un une que el los se y en por con una".split()
 )
 
-#: Runs of small letters, capitals and digits, and the signs that stand for them in a word's shape.
-RUNS = ((regex.compile(r"\p{Ll}+"), "a"), (regex.compile(r"\p{Lu}+"), "A"), (regex.compile(r"\p{N}+"), "9"))
-
 #: What each labeller takes for good and for bad: shares of characters or words, ends included.
 LABELLERS = {
     "symbols": ((0, 0.01), (0.05, 1)),
@@ -114,11 +111,23 @@ def good_chances(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
     return chance
 
 
+class Signs(dict):
+    """The sign that stands for a character in a word's shape: a, A or 9, or the character itself."""
+
+    def __missing__(self, code: int) -> str:
+        character = chr(code)
+        sign = "a" if character.islower() else "A" if character.isupper() else "9" if character.isnumeric() else character
+        self[code] = sign
+        return sign
+
+
+SIGNS = Signs()
+SIGN_RUN = re.compile(r"([aA9])\1+")
+
+
 def word_shape(word: str) -> str:
     """The word with runs of small letters, capitals and digits reduced to one sign each."""
-    for run, sign in RUNS:
-        word = run.sub(sign, word)
-    return word
+    return SIGN_RUN.sub(r"\1", word.translate(SIGNS))
 
 
 class ShapeBuckets(dict):
