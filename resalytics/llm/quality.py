@@ -19,17 +19,20 @@ nothing to say for it and is rejected; an empty corpus gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from math import exp, log
 from operator import eq
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import IntegerType
 
 from resalytics.session import materialize
 
@@ -38,9 +41,9 @@ GOOD, SILENT, BAD = 0, 1, 2
 TRAINING_DOCUMENTS = 20_000
 SHAPE_BUCKETS = 1024
 KEEP_FROM = 0.5
-#: Every text is scored as if it began with so many plain words, so a few odd ones prove little.
-PLAIN_WORDS = 20
-WORDS_KEPT = 300_000
+#: With so many words, a text's own score counts as much as the corpus's share of good documents.
+SHORT_TEXT = 10
+SHAPES_KEPT = 100_000
 
 SYMBOLS = b"#$%&*!<>{}~^=+\\|"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -125,41 +128,54 @@ SIGNS = Signs()
 SIGN_RUN = re.compile(r"([aA9])\1+")
 
 
-def word_shape(word: str) -> str:
-    """The word with runs of small letters, capitals and digits reduced to one sign each."""
-    return SIGN_RUN.sub(r"\1", word.translate(SIGNS))
+def word_shapes(text: str) -> list[str]:
+    """The words with runs of small letters, capitals and digits reduced to one sign each.
+
+    A word said again next has the shape "=".
+    """
+    words = text.split()
+    shapes = SIGN_RUN.sub(r"\1", text.translate(SIGNS)).split()
+    return ["=" if word == after else shape for shape, word, after in zip(shapes, words, [*words[1:], ""])]
 
 
 class ShapeBuckets(dict):
-    """The hashed bucket of each word's shape, computed on first use; emptied when full."""
+    """The hashed bucket of each shape, computed on first use; emptied when full."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= WORDS_KEPT:
+    def __missing__(self, shape: str) -> int:
+        if len(self) >= SHAPES_KEPT:
             self.clear()
-        bucket = self[word] = crc32(word_shape(word).encode()) % SHAPE_BUCKETS
+        bucket = self[shape] = crc32(shape.encode()) % SHAPE_BUCKETS
         return bucket
 
 
-def shape_shares(text: str, buckets: ShapeBuckets) -> np.ndarray:
-    """Share of each bucket among the words; a word said again next counts as the shape "="."""
-    words = text.split()
-    said = ["=" if word == after else word for word, after in zip(words, [*words[1:], ""])]
-    counts = np.bincount([buckets[word] for word in said], minlength=SHAPE_BUCKETS).astype(float)
-    counts[buckets["a"]] += PLAIN_WORDS
-    return counts / counts.sum()
+BUCKETS = ShapeBuckets()
 
 
-class Scorer:
-    """A linear score on word shapes, turned into a chance from 0 to 1."""
+def shape_shares(text: str) -> dict[int, float]:
+    """Share of each bucket among the words' shapes."""
+    counts = Counter(map(BUCKETS.__getitem__, word_shapes(text)))
+    total = counts.total()
+    return {bucket: count / total for bucket, count in counts.items()}
+
+
+class Scorer(NamedTuple):
+    """A linear score on word shapes, turned into a chance from 0 to 1.
+
+    `prior` is the score of a document nothing is known about; a text of a few
+    words stays near it.
+    """
 
-    def __init__(self, weights: np.ndarray, intercept: float):
-        self.weights, self.intercept = weights, intercept
-        self.buckets = ShapeBuckets()
+    weights: list[float] = [0.0] * SHAPE_BUCKETS
+    intercept: float = 0.0
+    prior: float = 0.0
 
-    def __call__(self, text: str) -> float:
-        if not text.strip():
+    def chance(self, text: str) -> float:
+        n = len(text.split())
+        if not n:
             return 0.0
-        return float(1 / (1 + np.exp(-(shape_shares(text, self.buckets) @ self.weights + self.intercept))))
+        own = sum(share * self.weights[bucket] for bucket, share in shape_shares(text).items()) + self.intercept
+        score = (n * own + SHORT_TEXT * self.prior) / (n + SHORT_TEXT)
+        return 1 / (1 + exp(-max(-50.0, min(50.0, score))))
 
 
 @F.pandas_udf(IntegerType())
@@ -167,11 +183,9 @@ def _votes(texts: pd.Series) -> pd.Series:
     return pd.Series([votes(text or "") for text in texts], dtype="int32")
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _shares(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    buckets = ShapeBuckets()
-    for texts in batches:
-        yield pd.Series([shape_shares(text or "", buckets) for text in texts], dtype=object)
+@F.udf(VectorUDT())
+def _shares(text):
+    return Vectors.sparse(SHAPE_BUCKETS, shape_shares(text or ""))
 
 
 def fit_scorer(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Scorer:
@@ -179,28 +193,30 @@ def fit_scorer(documents: DataFrame, training_documents: int = TRAINING_DOCUMENT
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id"), 11) / F.lit(float(1 << 53))
     combinations = documents.groupBy(_votes("text").alias("votes")).count().collect()
     if not combinations:
-        return Scorer(np.zeros(SHAPE_BUCKETS), 0.0)
+        return Scorer()
     codes = np.array([row["votes"] for row in combinations])
     counts = np.array([row["count"] for row in combinations], float)
     patterns = codes[:, None] // 3 ** np.arange(len(LABELLERS))[::-1] % 3
+    chances = good_chances(patterns, counts)
+    good = (chances @ counts + 1) / (counts.sum() + 2)
     # One row per combination: a bounded table.
     labels = documents.sparkSession.createDataFrame(
-        list(zip(codes.tolist(), good_chances(patterns, counts).tolist())), "votes int, chance double"
+        list(zip(codes.tolist(), chances.tolist())), "votes int, chance double"
     )
 
     sample = documents.where(drawn < min(1.0, training_documents / counts.sum()))
-    sample = sample.select(_votes("text").alias("votes"), _shares("text").alias("shares"))
+    sample = sample.select(_votes("text").alias("votes"), _shares("text").alias("features"))
     chance = F.greatest(F.least("chance", F.lit(0.999)), F.lit(0.001))
     soft = F.array(
         F.struct(F.lit(1.0).alias("label"), chance.alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (1 - chance).alias("weight")),
     )
-    training = materialize(sample.join(F.broadcast(labels), "votes").select("shares", F.explode(soft).alias("soft")))
-    training = training.select(array_to_vector("shares").alias("features"), "soft.*")
+    training = materialize(sample.join(F.broadcast(labels), "votes").select("features", F.explode(soft).alias("soft")))
+    training = training.select("features", "soft.*")
     if training.isEmpty():
-        return Scorer(np.zeros(SHAPE_BUCKETS), 0.0)
+        return Scorer()
     model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30).fit(training)
-    return Scorer(model.coefficients.toArray(), model.intercept)
+    return Scorer(model.coefficients.toArray().tolist(), model.intercept, log(good / (1 - good)))
 
 
 def score_quality(documents: DataFrame, scorer: Scorer | None = None) -> DataFrame:
@@ -213,6 +229,6 @@ def score_quality(documents: DataFrame, scorer: Scorer | None = None) -> DataFra
     @F.pandas_udf("double")
     def quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([scorer.value(text or "") for text in texts], dtype=float)
+            yield pd.Series([scorer.value.chance(text or "") for text in texts], dtype=float)
 
     return documents.withColumn("quality", quality("text")).withColumn("kept", F.col("quality") >= KEEP_FROM)
