@@ -11,18 +11,19 @@ Whether a document is kept depends on a hash of its id and that probability:
 the choice is the same in every run and after a lost executor.
 
 Defined results: NULL sources, languages or topics are values of their own; a
-document without words is kept with its cell's probability; a value that the
+document without text is kept with its cell's probability; a value that the
 stated targets leave out gets no weight; an empty corpus stays empty.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resalytics.llm.text import WORD, whole_text
+from resalytics.llm.text import whole_text
 from resalytics.session import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -31,18 +32,22 @@ FLATTEN = 0.9
 #: Up to so many cells are raked in one task and broadcast to the documents.
 SMALL_CELLS = 100_000
 
+#: Bytes of text that make up a token, roughly, in European languages.
+TOKEN_BYTES = 4
+
 #: Rough topics by what a text mentions, tried in this order.
-TOPICS = (
-    ("licensing", r"(?i)licensed under|all rights reserved|copyright"),
-    ("contact", r"[A-Za-z0-9._-]+@[A-Za-z0-9-]+\.[A-Za-z]"),
-    ("tabular", r" \| "),
-)
+TOPICS = {
+    "licensing": ("Licensed under", "All rights reserved", "Copyright"),
+    "contact": ("@",),
+    "tabular": (" | ",),
+}
 
 
 def rough_topic(text: str | Column = "text") -> Column:
     """A topic for corpora that carry none: the first of `TOPICS` that the text mentions, else prose."""
     text = whole_text(text)
-    return F.coalesce(*[F.when(text.rlike(pattern), F.lit(name)) for name, pattern in TOPICS], F.lit("prose"))
+    mentions = {topic: reduce(or_, [F.contains(text, F.lit(m)) for m in marks]) for topic, marks in TOPICS.items()}
+    return F.coalesce(*[F.when(mentioned, F.lit(topic)) for topic, mentioned in mentions.items()], F.lit("prose"))
 
 
 def rake(
@@ -96,12 +101,12 @@ def mix(
     """`documents` (`doc_id`, `text`, `source`, `lang`, any more) with their part in the mixture.
 
     A `topic` column is used where there is one, else `rough_topic`. Added:
-    `topic`, `n_tokens` (words), `probability` and `sampled`. Every row comes
+    `topic`, `n_tokens` (estimated from the text's bytes), `probability` and `sampled`. Every row comes
     back; the mixture is those with `sampled`.
     """
     topic = F.col("topic") if "topic" in documents.columns else rough_topic()
     counted = documents.withColumns(
-        {"topic": topic, "n_tokens": F.regexp_count(whole_text(), F.lit(WORD)).cast("long")}
+        {"topic": topic, "n_tokens": F.ceil(F.octet_length(whole_text()) / TOKEN_BYTES).cast("long")}
     )
     cells = materialize(counted.groupBy(*DIMENSIONS).agg(F.sum(F.greatest("n_tokens", F.lit(1))).alias("tokens")))
     small = cells.count() <= SMALL_CELLS
@@ -109,9 +114,7 @@ def mix(
         *[F.col(name).alias(f"__{name}") for name in DIMENSIONS], (F.col("weight") / F.col("tokens")).alias("__ratio")
     )
     largest = weighted.agg(F.max("__ratio")).first()[0] or 1.0
-    same_cell = reduce(
-        lambda a, b: a & b, [F.col(name).eqNullSafe(F.col(f"__{name}")) for name in DIMENSIONS]
-    )
+    same_cell = reduce(and_, [F.col(name).eqNullSafe(F.col(f"__{name}")) for name in DIMENSIONS])
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
     return (
         counted.join(F.broadcast(weighted) if small else weighted, same_cell, "left")
