@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from resalytics.plans import buyers, catalogue, experiments, refunds, sales, shipping, web
 from resalytics.session import ensure_checkpoint_dir, materialize, stream_checkpoint_root, table_root
 from resalytics.sources import ingest
-from resalytics.sources.tables import Tables, table_path
+from resalytics.sources.tables import Tables, stream_source, table_path
 from resalytics.streaming import exposure as exposure_stream
 from resalytics.streaming import order_lines as order_line_stream
 from resalytics.streaming import tickets as ticket_stream
@@ -33,6 +33,13 @@ def _data_key(data_dir: str) -> str:
     return f"{PurePosixPath(path).name}-{hashlib.sha1(path.encode()).hexdigest()[:10]}"
 
 
+def set_aside(spark: SparkSession, failing: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Write a check's failing rows to its quarantine table, replacing the last run's, and return them as stored."""
+    path = output_path(spark, data_dir, table)
+    failing.write.mode("overwrite").parquet(path)
+    return spark.read.schema(failing.schema).parquet(path)
+
+
 def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a job keeps a table it maintains for the data folder `data_dir`.
 
@@ -161,7 +168,7 @@ def shipment_ticket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return shipping.validate_ticket_history(t.tickets, t.ticket_history)
+    return set_aside(spark, shipping.validate_ticket_history(t.tickets, t.ticket_history), data_dir, "ticket_history_quarantine")
 
 
 # ---- catalogue -------------------------------------------------------------
@@ -187,7 +194,7 @@ def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return catalogue.orphan_history_rows(t.product_history, t.products)
+    return set_aside(spark, catalogue.orphan_history_rows(t.product_history, t.products), data_dir, "product_history_quarantine")
 
 
 def seller_catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +248,7 @@ def refund_rate_by_reason_monthly(spark: SparkSession, data_dir: str) -> DataFra
 
 def validate_refund_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return refunds.validate_refund_dates(t.refunds, t.order_lines)
+    return set_aside(spark, refunds.validate_refund_dates(t.refunds, t.order_lines), data_dir, "refunds_quarantine")
 
 
 def repeat_trade_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +411,7 @@ def stream_current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     table = output_path(spark, data_dir, "streamed_order_lines")
     query = order_line_stream.start_current_order_lines(
-        order_line_stream.read_order_line_stream(spark, data_dir, "order_lines.parquet"),
+        order_line_stream.read_order_line_stream(spark, *stream_source(spark, data_dir, "order_lines")),
         table,
         output_path(spark, data_dir, "streamed_order_lines_quarantine"),
         stream_checkpoint(spark, data_dir, "current_order_lines"),
@@ -417,7 +424,7 @@ def stream_daily_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     daily = output_path(spark, data_dir, "streamed_daily_gmv")
     query = order_line_stream.start_daily_gmv(
-        order_line_stream.read_order_line_stream(spark, data_dir, "order_lines.parquet"),
+        order_line_stream.read_order_line_stream(spark, *stream_source(spark, data_dir, "order_lines")),
         output_path(spark, data_dir, "streamed_daily_gmv_lines"),
         daily,
         stream_checkpoint(spark, data_dir, "daily_gmv"),
@@ -430,7 +437,7 @@ def stream_ticket_effective_dates(spark: SparkSession, data_dir: str) -> DataFra
     ensure_checkpoint_dir(spark)
     table = output_path(spark, data_dir, "streamed_ticket_effective_dates")
     query = ticket_stream.start_ticket_effective_dates(
-        ticket_stream.read_ticket_history_stream(spark, data_dir, "ticket_history.parquet"),
+        ticket_stream.read_ticket_history_stream(spark, *stream_source(spark, data_dir, "ticket_history")),
         table,
         stream_checkpoint(spark, data_dir, "ticket_effective_dates"),
     )
@@ -442,7 +449,7 @@ def stream_intraday_exposure_counts(spark: SparkSession, data_dir: str) -> DataF
     ensure_checkpoint_dir(spark)
     tables = exposure_stream.ExposureTables(output_path(spark, data_dir, "streamed_exposure"))
     query = exposure_stream.start_exposure_counts(
-        exposure_stream.read_session_stream(spark, data_dir, "sessions.parquet"),
+        exposure_stream.read_session_stream(spark, *stream_source(spark, data_dir, "sessions")),
         tables,
         stream_checkpoint(spark, data_dir, "exposure_counts"),
     )

@@ -124,6 +124,8 @@ def _flag_rows(
     left_sale_soon = ((F.col("status") == "sold_out") & (lag < SOLD_OUT_MAX_LAG)) | (
         (F.col("status") == "removed_by_seller") & (lag < REMOVED_MAX_LAG)
     )
+    # A sku the catalogue does not know has no later listing.
+    rows = rows.withColumn("relisted", F.coalesce("relisted", F.lit(False)))
     bypass = F.coalesce(~F.col("relisted") & left_sale_soon, F.lit(False))
     return rows.select(
         "*",

@@ -41,7 +41,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) ->
     try:
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df
 
@@ -161,6 +163,12 @@ def last_commit(spark: SparkSession, path: str) -> int | None:
     return log.agg(F.max("batch")).first()[0]
 
 
+def next_commit(spark: SparkSession, path: str) -> int:
+    """A batch number greater than all recorded ones, whatever stream or checkpoint the batch comes from."""
+    done = last_commit(spark, path)
+    return 0 if done is None else done + 1
+
+
 def record_commit(spark: SparkSession, path: str, batch: int) -> None:
     """Append `batch` to the table's commit log."""
     row = [(int(batch), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]

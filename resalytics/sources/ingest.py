@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from resalytics.functions.dates import MICROS_PER_HOUR, parse_yyyymmdd, utc_date
-from resalytics.operators.orders import current_order_lines
-from resalytics.sources.current_table import last_commit, merge_newest, read_if_exists, record_commit
+from resalytics.session import materialize
+from resalytics.sources.current_table import merge_newest, read_if_exists, record_commit, write_partitions
 from resalytics.sources.tables import column_names, read_table, schema_of
 
 ORDER_KEY = "order_product_id"
@@ -60,13 +60,8 @@ def ingest_order_lines(spark: SparkSession, source_path: str, table_path: str, q
     """
     raw = spark.read.schema(schema_of("order_lines")).parquet(source_path)
     checked = raw.select(*ORDER_COLUMNS, order_line_problem().alias("problem"), F.col("_metadata.file_name").alias("source_file"))
-    (
-        checked.where(F.col("problem").isNotNull())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(quarantine_path)
-    )
+    files = [row[0] for row in checked.select("source_file").distinct().collect()]
+    write_partitions(checked.where(F.col("problem").isNotNull()), quarantine_path, "source_file", files)
     good = checked.where(F.col("problem").isNull()).select(*ORDER_COLUMNS, utc_date("created_at").alias(ORDER_PARTITION))
     merge_newest(good, table_path, ORDER_KEY, ORDER_VERSION, ORDER_PARTITION)
     return read_current_order_table(spark, table_path)
@@ -91,20 +86,23 @@ def upsert_order_lines(
     """Merge hourly batches of order-line versions into the current order table.
 
     A batch is the set of versions whose `updated_at` falls in one UTC hour.
-    Batches after the last committed hour are applied in hour order, up to
-    `until_hour` when given, `hours_per_commit` hours per commit (all pending
+    What is new is told by the table, not by the clock: a version counts as
+    pending while it is newer than the stored one of its line, so versions that
+    arrive after their hour was applied are not lost. Pending versions are
+    applied in hour order, up to `until_hour` when given, `hours_per_commit` hours per commit (all pending
     hours in one commit by default; merging is associative, so the grouping
-    does not change the table). Each commit records its last hour, so a job
-    stopped at any point resumes after that hour; a commit interrupted before
-    its record is simply merged again, which changes nothing. Rows without a
+    does not change the table). A job
+    stopped at any point finds the rest still pending. Rows without a
     key or `updated_at` are skipped. Returns the current table.
     """
     spark = order_lines.sparkSession
     keyed = order_lines.where(F.col(ORDER_KEY).isNotNull() & F.col(ORDER_VERSION).isNotNull())
-    done = last_commit(spark, table_path)
-    pending = keyed if done is None else keyed.where(F.col(ORDER_VERSION) >= _hour_start(done + 1))
     if until_hour is not None:
-        pending = pending.where(F.col(ORDER_VERSION) < _hour_start(until_hour + 1))
+        keyed = keyed.where(F.col(ORDER_VERSION) < _hour_start(until_hour + 1))
+    stored = read_current_order_table(spark, table_path).select(ORDER_KEY, F.col(ORDER_VERSION).alias("_stored"))
+    newer = F.col("_stored").isNull() | (F.col(ORDER_VERSION) > F.col("_stored"))
+    # Written once: the commits below change the table it was compared with.
+    pending = materialize(keyed.join(stored, ORDER_KEY, "left").where(newer).select(*order_lines.columns))
     while True:
         first, last = pending.agg(F.min(epoch_hour(ORDER_VERSION)), F.max(epoch_hour(ORDER_VERSION))).first()
         if first is None:
@@ -123,12 +121,6 @@ def upsert_order_lines(
     return read_current_order_table(spark, table_path).select(*ORDER_COLUMNS)
 
 
-def expected_current_lines(order_lines: DataFrame) -> DataFrame:
-    """What the current table must equal after every batch: the latest version per key."""
-    keyed = order_lines.where(F.col(ORDER_KEY).isNotNull() & F.col(ORDER_VERSION).isNotNull())
-    return current_order_lines(keyed).select(*ORDER_COLUMNS)
-
-
 HIT_COLUMNS = [
     "fullVisitorId",
     "visitId",
@@ -195,7 +187,8 @@ def ingest_session_shards(spark: SparkSession, data_dir: str, table_path: str, s
         .partitionBy("table_suffix")
         .parquet(table_path)
     )
-    stored = spark.read.parquet(table_path)
+    # Declared, as shard names of digits alone would be read back as numbers.
+    stored = spark.read.schema(hits.schema).parquet(table_path)
     if suffix_prefix:
         stored = stored.where(F.col("table_suffix").startswith(suffix_prefix))
     return stored.select(*HIT_COLUMNS)
@@ -242,14 +235,11 @@ def validate_sessions(spark: SparkSession, data_dir: str, quarantine_path: str,
 
     Returns the quarantined rows as stored.
     """
-    failing, clean = session_problems(read_table(spark, data_dir, "sessions"))
+    sessions = read_table(spark, data_dir, "sessions")
+    shards = [row[0] for row in sessions.select("table_suffix").distinct().collect()]
+    failing, clean = session_problems(sessions)
     for df, path in ((failing, quarantine_path), (clean, clean_path)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_suffix")
-            .parquet(path)
-        )
+        write_partitions(df, path, "table_suffix", shards)
     schema = StructType.fromDDL("fullVisitorId string, visitId bigint, date string, problem string, table_suffix string")
     stored = read_if_exists(spark, quarantine_path, schema)
     if stored is None:

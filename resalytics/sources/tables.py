@@ -88,6 +88,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern under which a stream finds a table, be it one file or a folder of parts."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(data_dir, name), "*.parquet"
+    return data_dir, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one marketplace table with its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))

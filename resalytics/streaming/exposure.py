@@ -25,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from resalytics.functions.dates import parse_yyyymmdd
 from resalytics.plans.experiments import DEFAULT_EXPERIMENT_ID, SESSION, exposed_hits, intraday_hits
 from resalytics.sources.current_table import (
-    last_commit,
     merge_preferred,
+    next_commit,
     read_if_exists,
     record_commit,
     write_partitions,
@@ -107,25 +107,21 @@ def exposure_counts_sink(tables: ExposureTables, experiment_id: str = DEFAULT_EX
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = last_commit(spark, tables.counts)
-        if done is not None and batch_id <= done:
-            return
         hits = intraday_hits(batch).checkpoint()
         exposures = exposed_hits(hits, experiment_id).withColumn("day", parse_yyyymmdd("date")).checkpoint()
 
-        recorded = read_if_exists(spark, tables.touched_path(batch_id), "day date")
-        if recorded is None:
-            batch_sessions = hits.select(*SESSION).distinct()
-            batch_orders = exposures.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-            losing = _read(spark, tables.credits, CREDITS_SCHEMA).join(batch_orders, "order_id", "left_semi")
-            sessions = batch_sessions.unionByName(losing.select(*SESSION))
-            stored_days = (
-                _read(spark, tables.exposed, EXPOSED_SCHEMA).join(sessions, SESSION, "left_semi").select(F.col("date").alias("day"))
-            )
-            touched = exposures.where(F.col("user_type").isNotNull()).select("day").unionByName(stored_days).distinct()
-            touched.where(F.col("day").isNotNull()).write.mode("overwrite").parquet(tables.touched_path(batch_id))
-            recorded = spark.read.schema("day date").parquet(tables.touched_path(batch_id))
-        days = [r[0] for r in recorded.collect()]
+        batch_sessions = hits.select(*SESSION).distinct()
+        batch_orders = exposures.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+        losing = _read(spark, tables.credits, CREDITS_SCHEMA).join(batch_orders, "order_id", "left_semi")
+        sessions = batch_sessions.unionByName(losing.select(*SESSION))
+        stored_days = (
+            _read(spark, tables.exposed, EXPOSED_SCHEMA).join(sessions, SESSION, "left_semi").select(F.col("date").alias("day"))
+        )
+        touched = exposures.where(F.col("user_type").isNotNull()).select("day").unionByName(stored_days).distinct()
+        # Added to the days of an earlier, interrupted try of this batch, whose merges may hide them now.
+        touched.where(F.col("day").isNotNull()).write.mode("append").parquet(tables.touched_path(batch_id))
+        recorded = spark.read.schema("day date").parquet(tables.touched_path(batch_id))
+        days = [r[0] for r in recorded.distinct().collect()]
 
         session_key = F.to_json(F.struct(*SESSION))
         merge_preferred(
@@ -161,7 +157,7 @@ def exposure_counts_sink(tables: ExposureTables, experiment_id: str = DEFAULT_EX
         )
         if days:
             write_partitions(counts_for_days(spark, tables, days), tables.counts, "date", days)
-        record_commit(spark, tables.counts, batch_id)
+        record_commit(spark, tables.counts, next_commit(spark, tables.counts))
 
     return apply
 

@@ -8,9 +8,8 @@ tables kept current by key (see `sources.current_table`).
 Exactly-once results after a restart come from two facts:
 
 * Spark re-delivers a micro-batch only with the same batch id and rows;
-* each sink records the batch ids it has finished in the table's commit log
-  and skips a batch it already finished, and every step of a batch is
-  idempotent, so a batch interrupted half-way is simply run again.
+* every step of a batch is idempotent, so a batch interrupted half-way, or
+  delivered again under a new checkpoint, is simply run again.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from resalytics.functions.dates import utc_date
 from resalytics.operators.orders import is_post_cancel
 from resalytics.sources.current_table import (
-    last_commit,
     merge_newest,
+    next_commit,
     read_if_exists,
     record_commit,
     write_partitions,
@@ -74,13 +73,11 @@ def current_lines_sink(table_path: str, quarantine_path: str):
     """`foreachBatch` function merging each micro-batch into the current order table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # No batch is skipped by its id: a new checkpoint counts from 0 again, and merging twice changes nothing.
         spark = batch.sparkSession
-        done = last_commit(spark, table_path)
-        if done is not None and batch_id <= done:
-            return
         _quarantine(batch, batch_id, quarantine_path)
         merge_newest(_versions(batch), table_path, ORDER_KEY, ORDER_VERSION, ORDER_PARTITION)
-        record_commit(spark, table_path, batch_id)
+        record_commit(spark, table_path, next_commit(spark, table_path))
 
     return apply
 
@@ -117,27 +114,24 @@ def daily_gmv_sink(lines_path: str, daily_path: str):
     replay-safe, and distinct order counts cannot be subtracted), every day
     whose lines changed is recomputed from the current order table, reading
     only those day partitions. The days are recorded before the merge writes
-    anything, so a batch interrupted after the merge still recomputes them
-    when it is run again.
+    anything and added to those of an earlier, interrupted try, so a rerun
+    still recomputes them all.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = last_commit(spark, daily_path)
-        if done is not None and batch_id <= done:
-            return
         touched_path = f"{daily_path.rstrip('/')}/{TOUCHED}/batch_id={batch_id}"
 
         def remember(days: list) -> None:
-            spark.createDataFrame([(d,) for d in days], "day date").write.mode("overwrite").parquet(touched_path)
+            spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(touched_path)
 
         merge_newest(_versions(batch), lines_path, ORDER_KEY, ORDER_VERSION, ORDER_PARTITION, remember)
         recorded = read_if_exists(spark, touched_path, "day date")
-        days = [] if recorded is None else [r[0] for r in recorded.collect()]
+        days = [] if recorded is None else [r[0] for r in recorded.distinct().collect()]
         if days:
             lines = read_current_order_table(spark, lines_path).where(F.col(ORDER_PARTITION).isin(days))
             write_partitions(daily_from_lines(lines), daily_path, "created_at", days)
-        record_commit(spark, daily_path, batch_id)
+        record_commit(spark, daily_path, next_commit(spark, daily_path))
 
     return apply
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from resalytics.plans.shipping import effective_date_from_summary, ticket_history_summary
-from resalytics.sources.current_table import last_commit, merge_newest, read_if_exists, record_commit
+from resalytics.sources.current_table import merge_newest, next_commit, read_if_exists, record_commit
 from resalytics.sources.tables import schema_of
 
 RESULT_SCHEMA = ("issues_id string, effective_date date, source string, batch_id long, bucket int")
@@ -47,19 +47,18 @@ def effective_dates_sink(table_path: str, buckets: int = BUCKETS):
 
     def apply(summaries: DataFrame, batch_id: int) -> None:
         spark = summaries.sparkSession
-        done = last_commit(spark, table_path)
-        if done is not None and batch_id <= done:
-            return
+        # Later results win; counted by the table, as a new checkpoint starts its batch ids at 0 again.
+        version = next_commit(spark, table_path)
         date, source = effective_date_from_summary()
         results = summaries.select(
             "issues_id",
             date.alias("effective_date"),
             source.alias("source"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(version).cast("long").alias("batch_id"),
             F.pmod(F.xxhash64("issues_id"), F.lit(buckets)).cast("int").alias("bucket"),
         )
         merge_newest(results, table_path, "issues_id", "batch_id", "bucket")
-        record_commit(spark, table_path, batch_id)
+        record_commit(spark, table_path, version)
 
     return apply
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from resalytics.sources import ingest
-from resalytics.sources.tables import read_table
+from resalytics.sources.tables import read_table, schema_of
 
 
 def test_session_shards_select_by_prefix(spark, odd, tmp_path):
@@ -32,3 +32,11 @@ def test_clean_sessions_hold_one_copy_of_each_passing_row(spark, odd, tmp_path):
     # Every copy but one of a repeated session is reported once.
     copies = sessions.groupBy(*key).count().where("count > 1").select(F.sum(F.col("count") - 1)).first()[0] or 0
     assert failing.where(F.col("problem") == "repeat").count() == copies
+
+
+def test_shard_names_of_digits_stay_text(spark, tmp_path):
+    sessions = [("1", 1, 1, "20211101", (1,), [(1, "PAGE", ("/",), None, None, None, [])], "20211101")]
+    data = tmp_path / "data"
+    spark.createDataFrame(sessions, schema_of("sessions")).write.parquet(str(data / "sessions.parquet"))
+    hits = ingest.ingest_session_shards(spark, str(data), str(tmp_path / "hits"))
+    assert [r.table_suffix for r in hits.collect()] == ["20211101"]

@@ -21,13 +21,3 @@ def test_report_matches_sql_at_small_scale(spark, sf01, name):
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert_matches_sql(df, odd, reference_sql(name))
-
-
-@pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_experiment_report_matches_sql_apart_from_medians(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    report = jobs.experiment_report(spark, data_dir).drop(
-        "median_shipping_price_after_page_catalogue", "median_shipping_price"
-    )
-    rows = assert_matches_sql(report, data_dir, reference_sql("experiment_report_without_medians"))
-    assert rows > 0

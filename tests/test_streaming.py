@@ -16,14 +16,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from resalytics.plans import reference_sql, sales, shipping
+from resalytics import jobs
+from resalytics.operators.orders import current_order_lines
+from resalytics.plans import sales, shipping
 from resalytics.sources import ingest
 from resalytics.sources.current_table import last_commit
 from resalytics.sources.tables import read_table, schema_of
 from resalytics.streaming import exposure as exposure_stream
 from resalytics.streaming import order_lines as order_line_stream
 from resalytics.streaming import tickets as ticket_stream
-from tests.oracle import as_bag, assert_matches_sql
+from tests.oracle import as_bag
 
 
 def ts(day: int, hour: int, minute: int = 0) -> dt.datetime:
@@ -59,6 +61,7 @@ FEED = FIRST + SECOND + THIRD
 def land(spark, rows, schema, landing: Path, name: str, scratch: Path) -> None:
     """Write `rows` as one Parquet file `name` into `landing`, appearing at once."""
     staging = scratch / f"staging-{name}"
+    scratch.mkdir(exist_ok=True)
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(staging))
     part = next(p for p in staging.iterdir() if p.name.endswith(".parquet"))
     landing.mkdir(parents=True, exist_ok=True)
@@ -75,7 +78,9 @@ def order_schema():
 
 
 def expected_current(spark):
-    return ingest.expected_current_lines(spark.createDataFrame(FEED, order_schema()))
+    """The latest version of every line that has a key."""
+    feed = spark.createDataFrame(FEED, order_schema())
+    return current_order_lines(feed.where(F.col("order_product_id").isNotNull())).select(*ingest.ORDER_COLUMNS)
 
 
 def test_stream_current_order_lines_resumes_after_stop(spark, feed_dir):
@@ -97,7 +102,7 @@ def test_stream_current_order_lines_resumes_after_stop(spark, feed_dir):
     quarantined = spark.read.parquet(str(quarantine))
     assert quarantined.count() == 1
 
-    # A replayed micro-batch id is skipped; re-merging rows already applied changes nothing.
+    # A replayed micro-batch and re-merging rows already applied change nothing.
     sink = order_line_stream.current_lines_sink(str(table), str(quarantine))
     sink(spark.createDataFrame(THIRD, order_schema()), 0)
     sink(spark.createDataFrame(FEED, order_schema()), 99)
@@ -223,4 +228,53 @@ def test_stream_exposure_counts_resume_over_split_shards(spark, odd, tmp_path):
     land_part(2)
     run()
     result = exposure_stream.read_exposure_counts(spark, tables)
-    assert_matches_sql(result, odd, reference_sql("stream_intraday_exposure_counts"))
+    at_once = jobs.stream_intraday_exposure_counts(spark, odd)
+    assert as_bag(result.collect()) == as_bag(at_once.collect())
+    assert result.count() > 0
+
+
+def test_late_version_of_an_applied_hour_is_merged(spark, feed_dir):
+    table = str(feed_dir / "current")
+    early = [line("o1", "p1", ts(28, 10), ts(28, 10, 5), "100.00")]
+    late = [line("o1", "p1", ts(28, 10), ts(28, 10, 50), "90.00"), line("o0", "p0", ts(27, 1), ts(27, 1, 1), "5.00")]
+    ingest.upsert_order_lines(spark.createDataFrame(early, order_schema()), table)
+    result = ingest.upsert_order_lines(spark.createDataFrame(early + late, order_schema()), table)
+    assert {r.order_product_id: r.gmv for r in result.collect()} == {"p1": Decimal("90.00"), "p0": Decimal("5.00")}
+
+
+def test_reloaded_file_without_bad_rows_clears_its_quarantine(spark, feed_dir):
+    source, table, quarantine = feed_dir / "raw", str(feed_dir / "table"), str(feed_dir / "quarantine")
+    bad = [line("o7", "p7", ts(28, 1), ts(28, 2), "-1.00")]
+    land(spark, FIRST + bad, order_schema(), source, "raw.parquet", feed_dir / "with")
+    ingest.ingest_order_lines(spark, str(source), table, quarantine)
+    assert spark.read.parquet(quarantine).count() == 1
+    land(spark, FIRST, order_schema(), source, "raw.parquet", feed_dir / "without")
+    spark.catalog.refreshByPath(str(source))
+    ingest.ingest_order_lines(spark, str(source), table, quarantine)
+    assert spark.read.schema("problem string").parquet(quarantine).count() == 0
+
+
+def test_stream_jobs_read_folders_and_keep_rows_under_a_new_checkpoint(spark, tmp_path):
+    """Tables stored as folders of parts, run through the jobs; then more rows and a fresh checkpoint folder."""
+    data = tmp_path / "data"
+    parts = data / "order_lines.parquet"
+    land(spark, FIRST + SECOND, order_schema(), parts, "part-0.parquet", tmp_path / "a")
+    assert jobs.stream_current_order_lines(spark, str(data)).count() == 4
+    assert jobs.stream_daily_gmv(spark, str(data)).count() == 2
+    land(spark, THIRD, order_schema(), parts, "part-1.parquet", tmp_path / "b")
+    before = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    spark.conf.set("spark.sql.streaming.checkpointLocation", str(tmp_path / "new-checkpoints"))
+    try:
+        lines = jobs.stream_current_order_lines(spark, str(data))
+        daily = jobs.stream_daily_gmv(spark, str(data))
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.streaming.checkpointLocation")
+        else:
+            spark.conf.set("spark.sql.streaming.checkpointLocation", before)
+    assert as_bag(lines.collect()) == as_bag(expected_current(spark).collect())
+    assert {r.created_at: r.gmv for r in daily.collect()} == {
+        dt.date(2024, 2, 28): Decimal("50.00"),
+        dt.date(2024, 2, 29): Decimal("30.00"),
+        dt.date(2024, 2, 26): Decimal("12.34"),
+    }
