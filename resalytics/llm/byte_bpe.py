@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resalytics.llm.text import small_text_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 NO_PAIR = 1 << 40
@@ -110,6 +112,7 @@ class ByteBPE:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None, pattern: str = SPLIT_PATTERN):
+        small_text_batches(spark)
         path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
         self._ranks = spark.sparkContext.broadcast(read_ranks(path))
         self._pattern = pattern

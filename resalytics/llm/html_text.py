@@ -32,6 +32,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resalytics.llm.text import small_text_batches
 from resalytics.session import materialize
 
 #: Pages the trees are trained on, at most (about).
@@ -299,6 +300,7 @@ def extract_text(pages: DataFrame, trees: BoostedTrees | None = None) -> DataFra
 
     Trains trees on the pages unless some are given.
     """
+    small_text_batches(pages.sparkSession)
     trees = pages.sparkSession.sparkContext.broadcast(trees or fit_trees(pages))
 
     @F.pandas_udf("string")

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from resalytics.llm.text import small_text_batches
 from resalytics.session import materialize
 
 GOOD, SILENT, BAD = 0, 1, 2
@@ -224,6 +225,7 @@ def score_quality(documents: DataFrame, scorer: Scorer | None = None) -> DataFra
 
     Fits a scorer on the documents unless one is given.
     """
+    small_text_batches(documents.sparkSession)
     scorer = documents.sparkSession.sparkContext.broadcast(scorer or fit_scorer(documents))
 
     @F.pandas_udf("double")

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from resalytics.llm.text import small_text_batches
 from resalytics.llm.union import edges, join_labels
 from resalytics.operators.components import connected_components
 from resalytics.session import materialize
@@ -54,6 +55,8 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """`doc_id` and `fingerprint` (long) of every document."""
 
+    small_text_batches(documents.sparkSession)
+
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(text or "", shingle_words) for text in texts], dtype="int64")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
@@ -34,3 +34,12 @@ def lower_ascii(text: Column) -> Column:
 def digest(text: Column) -> Column:
     """16 bytes that stand for a text: equal texts share them, different ones do not in practice."""
     return F.unhex(F.md5(text))
+
+
+#: Rows handed to a Python worker at a time; a batch of long texts still fits into its memory.
+TEXT_ROWS = 1000
+
+
+def small_text_batches(spark: SparkSession) -> None:
+    """Set the session to hand texts to Python in small batches (10,000 rows by default)."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS))
