@@ -29,7 +29,9 @@ from resalytics.llm.text import small_text_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Rank of a position whose token cannot be merged with the next.
 NO_PAIR = 1 << 40
+#: Pieces a Python worker remembers, about 150 MB.
 PIECES_KEPT = 600_000
 
 

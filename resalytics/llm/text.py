@@ -12,7 +12,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(column: str | Column = "text") -> Column:
