@@ -99,6 +99,21 @@ def whole_elapsed_days(later: Column | str, earlier: Column | str) -> Column:
     return F.floor(diff / F.lit(MICROS_PER_DAY)).cast("long")
 
 
+def months_later(ts: Column | str, months: Column | str | int) -> Column:
+    """The same day and time of day `months` calendar months later, or on that month's last day if it lacks the day."""
+    ts = _col(ts)
+    micros_of_day = F.unix_micros(ts) - F.unix_date(utc_date(ts)).cast("long") * F.lit(MICROS_PER_DAY)
+    day = F.add_months(utc_date(ts), months)
+    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY) + micros_of_day)
+
+
+def whole_months(later: Column | str, earlier: Column | str) -> Column:
+    """Completed calendar months between two timestamps (floor, so negative when `later` comes first)."""
+    a, b = _col(later), _col(earlier)
+    months = months_crossed(utc_date(a), utc_date(b))
+    return (months - F.when(a >= months_later(b, months), 0).otherwise(1)).cast("int")
+
+
 def whole_years(later: Column | str, earlier: Column | str) -> Column:
     """Completed years between two timestamps.
 

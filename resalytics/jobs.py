@@ -14,7 +14,7 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resalytics.plans import buyers, catalogue, experiments, refunds, sales, shipping, web
+from resalytics.plans import buyers, catalogue, experiments, mart, refunds, sales, shipping, web
 from resalytics.session import ensure_checkpoint_dir, materialize, stream_checkpoint_root, table_root
 from resalytics.sources import ingest
 from resalytics.sources.tables import Tables, stream_source, table_path
@@ -115,6 +115,21 @@ def time_to_first_sale_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.time_to_first_sale_curve(t.products, t.order_lines)
 
 
+def gmv_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.gmv_restatement(Tables(spark, data_dir).order_lines)
+
+
+def seller_ramp_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.seller_ramp_up(t.products, t.order_lines)
+
+
+def order_line_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    rows = mart.order_line_mart(t.order_lines, t.products, t.refunds, t.tickets, t.ticket_history, t.sessions())
+    return mart.write_order_line_mart(spark, rows, output_path(spark, data_dir, "order_line_mart"))
+
+
 # ---- shipping --------------------------------------------------------------
 
 
@@ -166,6 +181,11 @@ def shipment_ticket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping.shipment_ticket_gaps(t.order_lines, t.tickets)
 
 
+def shipment_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return shipping.shipment_backlog_daily(t.tickets, t.ticket_history, t.order_lines)
+
+
 def validate_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return set_aside(spark, shipping.validate_ticket_history(t.tickets, t.ticket_history), data_dir, "ticket_history_quarantine")
@@ -289,6 +309,10 @@ def experiment_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_funnel_daily(Tables(spark, data_dir).sessions())
 
 
+def experiment_catalogue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.experiment_catalogue_reach(Tables(spark, data_dir).sessions())
+
+
 def experiment_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return experiments.experiment_order_lines(t.order_lines, t.products, t.sessions())
@@ -365,6 +389,11 @@ def landing_page_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.landing_page_bounce_rate(Tables(spark, data_dir).sessions())
 
 
+def channel_sales_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return web.channel_sales_attribution(t.sessions(), t.session_sources, t.order_lines)
+
+
 def unattributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return web.unattributed_orders(t.order_lines, t.sessions())

@@ -8,17 +8,20 @@ through a single shuffle on the line id and a single aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from resalytics.functions.dates import (
+    MICROS_PER_DAY,
     add_years,
     date_start_timestamp,
     month_start,
+    months_later,
     parse_yyyymmdd,
     saturday_week,
     utc_date,
     utc_hour_start,
+    whole_months,
 )
 from resalytics.operators.curves import threshold_curve
 from resalytics.operators.orders import (
@@ -135,8 +138,6 @@ def cumulative_gmv_by_year(order_lines: DataFrame) -> DataFrame:
     The running sums are windows over the daily series (one row per day),
     partitioned by year.
     """
-    from pyspark.sql import Window
-
     daily = daily_sales(order_lines).select(
         "created_at",
         F.year("created_at").alias("year"),
@@ -183,8 +184,6 @@ def seller_gmv_share(order_lines: DataFrame) -> DataFrame:
 
 def seller_monthly_rank(order_lines: DataFrame) -> DataFrame:
     """Rank of each seller by monthly post-cancel GMV; ties share a rank, gaps follow."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("month").orderBy(F.col("gmv").desc())
     return seller_monthly_gmv(order_lines).select(
         "month", "seller_id", "gmv", F.rank().over(w).cast("int").alias("rank")
@@ -352,3 +351,103 @@ def time_to_first_sale_curve(products: DataFrame, order_lines: DataFrame, max_da
         "sku", F.datediff(utc_date("_first_sale"), utc_date("created_at")).alias("diff")
     )
     return threshold_curve(lags, "sku", "diff", range(1, max_days + 1))
+
+
+def gmv_restatement(order_lines: DataFrame) -> DataFrame:
+    """How the post-cancel GMV of each order month changes in the weeks after the order.
+
+    After `w` weeks a line stands as its latest version up to then. Each
+    version therefore adds the difference to the version before it, in the
+    week it takes effect, and a running sum over the weeks gives the month's
+    figure: one pass over the versions, however many weeks are reported. A
+    repeated row differs from its copy by nothing. Weeks that later versions
+    could still change are left out.
+    """
+    week = F.lit(7 * MICROS_PER_DAY)
+    line = Window.partitionBy("order_product_id")
+    standing = F.when(is_post_cancel(), F.coalesce("gmv", F.lit(0))).otherwise(F.lit(0)).cast(MONEY)
+    versions = order_lines.select(
+        "order_product_id",
+        "updated_at",
+        F.max_by("created_at", "updated_at").over(line).alias("ordered_at"),
+        standing.alias("standing"),
+    )
+    before = F.lag("standing", 1, 0).over(line.orderBy("updated_at"))
+    waited = F.unix_micros("updated_at") - F.unix_micros("ordered_at")
+    changes = (
+        versions.select(
+            month_start(utc_date("ordered_at")).alias("order_month"),
+            F.greatest(F.ceil(waited / week), F.lit(1)).cast("int").alias("weeks_since"),
+            (F.col("standing") - before).alias("change"),
+        )
+        .groupBy("order_month", "weeks_since")
+        .agg(F.sum("change").alias("change"))
+    )
+    last_update = order_lines.agg(F.max(F.unix_micros("updated_at"))).scalar()
+    month_end = F.unix_micros(date_start_timestamp(F.add_months("order_month", 1)))
+    settled = F.floor((last_update - month_end) / week).cast("int")
+    calendar = (
+        changes.select("order_month")
+        .distinct()
+        .select("order_month", settled.alias("settled"))
+        .where("settled >= 1")
+        .select("order_month", F.explode(F.sequence(F.lit(1), "settled")).alias("weeks_since"))
+    )
+    # One row per month and week from here on.
+    weeks = Window.partitionBy("order_month").orderBy("weeks_since")
+    figures = calendar.join(changes, ["order_month", "weeks_since"], "left").select(
+        "order_month", "weeks_since", F.sum(F.coalesce("change", F.lit(0))).over(weeks).cast(MONEY).alias("gmv")
+    )
+    first = F.first("gmv").over(weeks).cast("double")
+    return figures.withColumn("retained", F.when(first != 0, F.col("gmv").cast("double") / first))
+
+
+def seller_ramp_up(products: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Sellers' sales by whole months since their first listing.
+
+    A seller counts for the months that lie wholly within the time the order
+    lines cover. Sellers with the same first and last such month are counted
+    together before the months are listed, so that step does not grow with
+    the number of sellers.
+    """
+    current = current_order_lines(order_lines)
+    span = current.agg(F.struct(F.min("created_at").alias("from"), F.max("created_at").alias("to"))).scalar()
+    starts = (
+        products.groupBy("seller_id")
+        .agg(F.min("created_at").alias("start"))
+        .select("seller_id", "start", span.getField("from").alias("from"), span.getField("to").alias("to"))
+    )
+    reached = whole_months("from", "start")
+    first_month = F.when(months_later("start", reached) >= F.col("from"), reached).otherwise(reached + 1)
+    observed = starts.select(
+        "seller_id",
+        "start",
+        F.greatest(first_month, F.lit(0)).alias("first_month"),
+        (whole_months("to", "start") - 1).alias("last_month"),
+    ).where("first_month <= last_month")
+    sellers = (
+        observed.groupBy("first_month", "last_month")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.explode(F.sequence("first_month", "last_month")).alias("month_no"), "n")
+        .groupBy("month_no")
+        .agg(F.sum("n").alias("sellers"))
+    )
+    sales = (
+        current.where(is_post_cancel())
+        .select("seller_id", "created_at", "gmv")
+        .join(observed, "seller_id")
+        .select("seller_id", "first_month", "last_month", whole_months("created_at", "start").alias("month_no"), "gmv")
+        .where("month_no between first_month and last_month")
+        .groupBy("month_no", "seller_id")
+        .agg(F.sum("gmv").alias("gmv"))
+        .groupBy("month_no")
+        .agg(F.count(F.lit(1)).alias("active_sellers"), F.sum("gmv").alias("gmv"))
+    )
+    gmv = F.coalesce("gmv", F.lit(0)).cast(MONEY)
+    return sellers.join(sales, "month_no", "left").select(
+        "month_no",
+        "sellers",
+        F.coalesce("active_sellers", F.lit(0)).cast("long").alias("active_sellers"),
+        gmv.alias("gmv"),
+        (gmv.cast("double") / F.col("sellers")).alias("gmv_per_seller"),
+    )

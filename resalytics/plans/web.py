@@ -9,14 +9,16 @@ session row are removed on narrow derived rows keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resalytics.functions.dates import parse_yyyymmdd, utc_date
-from resalytics.operators.orders import PAID, current_order_lines
+from resalytics.operators.orders import PAID, current_order_lines, post_cancel_lines
 from resalytics.plans.experiments import PAGE, catalogue_pattern, is_cart, is_product_page
 
 SESSION_ROW = ["fullVisitorId", "visitId", "table_suffix"]
+DIRECT = "(none)"
+LOOKBACK_SECONDS = 30 * 86_400
 
 
 def _sorted_pages(hits: str = "hits") -> Column:
@@ -177,3 +179,65 @@ def unattributed_orders(order_lines: DataFrame, sessions: DataFrame) -> DataFram
             F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
         )
     )
+
+
+def reported_orders(sessions: DataFrame) -> DataFrame:
+    """One row per order id that a session row reports in a transaction hit."""
+    order_ids = F.array_distinct(F.array_compact("hits.transaction.transactionId"))
+    return sessions.select("fullVisitorId", "visitId", "visitStartTime", F.explode(order_ids).alias("order_id"))
+
+
+def last_sourced_visit(orders: DataFrame, visits: DataFrame, lookback: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Add to each order the `medium` of its visitor's latest sourced visit within `lookback` seconds before it.
+
+    Orders and visits are laid on one time line per visitor, where a running
+    "last visit so far" answers every order in a single sort. The time line is
+    cut into stretches of the lookback's length, and a visit also appears in
+    the stretch after its own, so that one busy visitor spreads over many tasks.
+    """
+    stretch = F.floor(F.col("visitStartTime") / F.lit(lookback))
+    visit = F.struct("visitStartTime", "visitId", "medium")
+    seen = visits.select(
+        "fullVisitorId",
+        F.explode(F.array(stretch, stretch + 1)).alias("stretch"),
+        "visitStartTime",
+        F.lit(0).alias("is_order"),
+        "visitId",
+        visit.alias("visit"),
+    )
+    bought = orders.select("*", stretch.alias("stretch"), F.lit(1).alias("is_order"))
+    so_far = (
+        Window.partitionBy("fullVisitorId", "stretch")
+        .orderBy("visitStartTime", "is_order", "visitId")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    last = F.last("visit", ignorenulls=True).over(so_far)
+    in_time = F.col("last.visitStartTime") >= F.col("visitStartTime") - lookback
+    return (
+        bought.unionByName(seen, allowMissingColumns=True)
+        .withColumn("last", last)
+        .where("is_order = 1")
+        .select(*orders.columns, F.when(in_time, F.col("last.medium")).alias("medium"))
+    )
+
+
+def channel_sales_attribution(sessions: DataFrame, session_sources: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Orders and GMV per day, credited to the traffic source that last brought the visitor.
+
+    An order belongs to the earliest session that reports it. The latest
+    session of that visitor in the thirty days up to then that came from a
+    known source gets the whole order; without one it counts as direct.
+    """
+    totals = (
+        post_cancel_lines(order_lines)
+        .groupBy("order_id")
+        .agg(utc_date(F.min("created_at")).alias("created_at"), F.sum("gmv").alias("gmv"))
+    )
+    first = F.min(F.struct("visitStartTime", "fullVisitorId", "visitId")).alias("first")
+    orders = reported_orders(sessions).groupBy("order_id").agg(first).join(totals, "order_id")
+    sourced = session_sources.where(F.col("medium") != DIRECT).select("fullVisitorId", "visitId", "medium").distinct()
+    visits = sessions.select("fullVisitorId", "visitId", "visitStartTime").join(sourced, ["fullVisitorId", "visitId"])
+    credited = last_sourced_visit(orders.select("first.*", "created_at", "gmv"), visits)
+    return credited.groupBy("created_at", F.coalesce("medium", F.lit(DIRECT)).alias("medium")).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(28,2)").alias("gmv")
+    )

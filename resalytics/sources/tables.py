@@ -55,6 +55,12 @@ SESSIONS_DDL = (
     f"totals struct<pageviews: bigint>, hits array<{HIT_DDL}>, table_suffix string"
 )
 
+SESSION_SOURCES_DDL = "fullVisitorId string, visitId bigint, medium string, campaign string, device string"
+
+REFUND_REVIEWS_DDL = (
+    "review_id string, order_number string, sku string, opened_at timestamp, closed_at timestamp, verdict string"
+)
+
 SCHEMAS: dict[str, str] = {
     "order_lines": ORDER_LINES_DDL,
     "products": PRODUCTS_DDL,
@@ -63,6 +69,8 @@ SCHEMAS: dict[str, str] = {
     "tickets": TICKETS_DDL,
     "ticket_history": TICKET_HISTORY_DDL,
     "sessions": SESSIONS_DDL,
+    "session_sources": SESSION_SOURCES_DDL,
+    "refund_reviews": REFUND_REVIEWS_DDL,
 }
 
 
@@ -149,5 +157,13 @@ class Tables:
     def ticket_history(self) -> DataFrame:
         return self.read("ticket_history")
 
+    @property
+    def session_sources(self) -> DataFrame:
+        return self.read("session_sources")
+
+    @property
+    def refund_reviews(self) -> DataFrame:
+        return self.read("refund_reviews")
+
     def sessions(self, suffix_prefix: str = "") -> DataFrame:
         return read_sessions(self.spark, self.data_dir, suffix_prefix)
