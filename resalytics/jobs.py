@@ -82,7 +82,7 @@ def seller_gmv_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.seller_monthly_rank(Tables(spark, data_dir).order_lines)
+    return sales.seller_monthly_rank(Tables(spark, data_dir).order_lines, reuse=materialize)
 
 
 def record_day_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,12 @@ def shipment_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return set_aside(spark, shipping.validate_ticket_history(t.tickets, t.ticket_history), data_dir, "ticket_history_quarantine")
+    failing = set_aside(
+        spark, shipping.validate_ticket_history(t.tickets, t.ticket_history), data_dir, "ticket_history_quarantine"
+    )
+    clean = shipping.passing_history(t.ticket_history, failing)
+    clean.write.mode("overwrite").parquet(output_path(spark, data_dir, "ticket_history_clean"))
+    return failing
 
 
 # ---- catalogue -------------------------------------------------------------
@@ -258,7 +263,7 @@ def bypass_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bypass_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return refunds.bypass_suspects(t.refunds, t.order_lines, t.products, t.product_history)
+    return refunds.bypass_suspects(t.refunds, t.order_lines, t.products, t.product_history, reuse=materialize)
 
 
 def refund_rate_by_reason_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +311,7 @@ def first_touch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.experiment_funnel_daily(Tables(spark, data_dir).sessions())
+    return experiments.experiment_funnel_daily(Tables(spark, data_dir).sessions(), reuse=materialize)
 
 
 def experiment_catalogue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,12 +324,12 @@ def experiment_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_after_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.orders_after_catalogue(Tables(spark, data_dir).sessions())
+    return experiments.orders_after_catalogue(Tables(spark, data_dir).sessions(), reuse=materialize)
 
 
 def variant_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return experiments.variant_order_metrics(t.order_lines, t.products, t.sessions())
+    return experiments.variant_order_metrics(t.order_lines, t.products, t.sessions(), reuse=materialize)
 
 
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +340,7 @@ def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.variant_conversion_test(Tables(spark, data_dir).sessions())
+    return experiments.variant_conversion_test(Tables(spark, data_dir).sessions(), reuse=materialize)
 
 
 def variant_sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:

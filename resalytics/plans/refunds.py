@@ -12,7 +12,7 @@ aggregations; no stage materialises more than one row per refund and line.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from resalytics.functions.dates import month_start, parse_dmy, utc_date
 from resalytics.operators.components import connected_components
 from resalytics.operators.orders import current_order_lines, post_cancel_lines
-from resalytics.plans.catalogue import product_last_update, relisted_flags
+from resalytics.plans.catalogue import product_last_update, with_relisted
 
 # Refund reasons in scope, matched exactly (case, accents and spaces count).
 IN_SCOPE_REASONS = (
@@ -113,7 +113,7 @@ def _flag_rows(
     excluded_parties: Sequence[str],
 ) -> DataFrame:
     """Matched refunds with product, last update, lag, relisting and bypass flag."""
-    catalogue = products.select("sku", "product_id", "status").join(relisted_flags(products), "sku", "left")
+    catalogue = with_relisted(products).select("sku", "product_id", "status", "relisted")
     last_update = product_last_update(product_history).select("product_id", "last_status_update_date")
     rows = (
         matched_refunds(refunds, order_lines, reasons, excluded_parties)
@@ -199,9 +199,11 @@ def bypass_ratio(
 
     Ratios are per reason and never pooled across reasons.
     """
-    rows = _flag_rows(refunds, order_lines, products, product_history, reasons, excluded_parties).where(
-        F.col("user_id").isNotNull()
-    )
+    rows = _flag_rows(refunds, order_lines, products, product_history, reasons, excluded_parties)
+    return _ratio_from(rows.where(F.col("user_id").isNotNull()), user_activity(order_lines))
+
+
+def _ratio_from(rows: DataFrame, activity: DataFrame) -> DataFrame:
     group = ["type", "respo", "user_id"]
     per_case = (
         rows.select(*group, "order_number", "sku", "order_product_id", "gmv", "bypass")
@@ -213,7 +215,6 @@ def bypass_ratio(
         F.sum("_flagged").cast("long").alias("nb_remb_cases"),
         F.sum("_gmv").cast("decimal(28,2)").alias("gmv"),
     )
-    activity = user_activity(order_lines)
     respo = F.lower(F.col("respo"))
     divisor = F.when(respo == BUYER_PARTY, F.col("nb_products_bought")).when(
         respo == SELLER_PARTY, F.col("nb_products_sold")
@@ -241,14 +242,22 @@ def bypass_suspects(
     excluded_parties: Sequence[str] = EXCLUDED_PARTIES,
     min_activity: int = MIN_ACTIVITY,
     min_ratio: float = MIN_RATIO,
+    reuse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Suspect users with every product they had refunded in scope, in either role.
 
     A (reason, party, user) group is suspect when the party is exactly the
     buyer or seller label, the user's activity in that role reaches
-    `min_activity` and the flagged share reaches `min_ratio`.
+    `min_activity` and the flagged share reaches `min_ratio`. Both the ratios
+    and the product list start from the flagged refunds; `reuse` is applied to
+    them once (for example `session.materialize`).
     """
-    ratios = bypass_ratio(refunds, order_lines, products, product_history, reasons, excluded_parties)
+    rows = reuse(
+        _flag_rows(refunds, order_lines, products, product_history, reasons, excluded_parties)
+        .where(F.col("user_id").isNotNull())
+        .select("type", "respo", "user_id", "order_number", "sku", "order_product_id", "gmv", "bypass", "product_id")
+    )
+    ratios = _ratio_from(rows, user_activity(order_lines))
     suspects = (
         ratios.where(
             F.col("respo").isin(BUYER_LABEL, SELLER_LABEL)
@@ -261,12 +270,7 @@ def bypass_suspects(
         )
         .distinct()
     )
-    refunded = (
-        _flag_rows(refunds, order_lines, products, product_history, reasons, excluded_parties)
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", "product_id")
-        .distinct()
-    )
+    refunded = rows.select("user_id", "product_id").distinct()
     return suspects.join(refunded, "user_id").select("user_id", "product_id", "buyer_seller").distinct()
 
 

@@ -8,6 +8,8 @@ through a single shuffle on the line id and a single aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,11 +184,27 @@ def seller_gmv_share(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def seller_monthly_rank(order_lines: DataFrame) -> DataFrame:
-    """Rank of each seller by monthly post-cancel GMV; ties share a rank, gaps follow."""
-    w = Window.partitionBy("month").orderBy(F.col("gmv").desc())
-    return seller_monthly_gmv(order_lines).select(
-        "month", "seller_id", "gmv", F.rank().over(w).cast("int").alias("rank")
+def seller_monthly_rank(order_lines: DataFrame, reuse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rank of each seller by monthly post-cancel GMV; ties share a rank, gaps follow.
+
+    Sellers are dealt to tasks by ranges of (month, GMV), so a month with
+    very many sellers is ranked by several tasks; the sellers of the ranges
+    before it are added to each rank. `reuse` writes the dealt rows once (for
+    example `session.materialize`), so that both steps see the same ranges.
+    """
+    by_gmv = F.col("gmv").desc_nulls_last()
+    dealt = reuse(
+        seller_monthly_gmv(order_lines)
+        .repartitionByRange("month", by_gmv)
+        .withColumn("range", F.spark_partition_id())
+    )
+    # One row per month and range.
+    ranges = dealt.groupBy("month", "range").agg(F.count(F.lit(1)).alias("sellers"))
+    earlier = Window.partitionBy("month").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.select("month", "range", F.coalesce(F.sum("sellers").over(earlier), F.lit(0)).alias("before"))
+    rank = F.rank().over(Window.partitionBy("month", "range").orderBy(by_gmv))
+    return dealt.withColumn("rank", rank).join(before, ["month", "range"]).select(
+        "month", "seller_id", "gmv", (F.col("rank") + F.col("before")).cast("int").alias("rank")
     )
 
 

@@ -14,19 +14,18 @@ from pyspark.sql import functions as F
 
 from resalytics.functions.dates import parse_yyyymmdd, utc_date
 from resalytics.operators.orders import PAID, current_order_lines, post_cancel_lines
-from resalytics.plans.experiments import PAGE, catalogue_pattern, is_cart, is_product_page
+from resalytics.plans.experiments import PAGE, catalogue_pattern, hit_fields, is_cart, is_product_page
 
 SESSION_ROW = ["fullVisitorId", "visitId", "table_suffix"]
 DIRECT = "(none)"
 LOOKBACK_SECONDS = 30 * 86_400
 
 
-def _sorted_pages(hits: str = "hits") -> Column:
+def _sorted_pages() -> Column:
     """PAGE hits of a session row as (hitNumber, path) structs in hit order."""
-    pages = F.filter(hits, lambda h: h["type"] == PAGE)
-    return F.array_sort(
-        F.transform(pages, lambda h: F.struct(h["hitNumber"].alias("n"), h["page"]["pagePathLevel1"].alias("path")))
-    )
+    fields = hit_fields(type="type", n="hitNumber", path="page.pagePathLevel1")
+    pages = F.filter(fields, lambda h: h["type"] == PAGE)
+    return F.array_sort(F.transform(pages, lambda h: F.struct(h["n"].alias("n"), h["path"].alias("path"))))
 
 
 def page_transition_counts(sessions: DataFrame) -> DataFrame:
