@@ -418,8 +418,7 @@ def ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return ingest.upsert_order_lines(Tables(spark, data_dir).order_lines, output_path(spark, data_dir, "current_order_lines"))
+    return ingest.upsert_order_lines(Tables(spark, data_dir).order_lines, output_path(spark, data_dir, "hourly_order_lines"))
 
 
 def ingest_session_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,51 +440,44 @@ def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # checkpoint), and returns the table the stream maintains.
 
 
-def stream_current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    table = output_path(spark, data_dir, "streamed_order_lines")
-    query = order_line_stream.start_current_order_lines(
+def _stream_order_lines(spark: SparkSession, data_dir: str, log: str) -> str:
+    """Bring the log named `log` up to date with the order lines of `data_dir`; return its path."""
+    path = output_path(spark, data_dir, log)
+    order_line_stream.start_order_lines(
         order_line_stream.read_order_line_stream(spark, *stream_source(spark, data_dir, "order_lines")),
-        table,
-        output_path(spark, data_dir, "streamed_order_lines_quarantine"),
-        stream_checkpoint(spark, data_dir, "current_order_lines"),
-    )
-    query.awaitTermination()
-    return ingest.read_current_order_table(spark, table).select(*ingest.ORDER_COLUMNS)
+        path,
+        f"{path}_quarantine",
+        stream_checkpoint(spark, data_dir, log),
+    ).awaitTermination()
+    return path
+
+
+def stream_current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_line_stream.read_streamed_order_lines(spark, _stream_order_lines(spark, data_dir, "order_line_versions"))
 
 
 def stream_daily_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    daily = output_path(spark, data_dir, "streamed_daily_gmv")
-    query = order_line_stream.start_daily_gmv(
-        order_line_stream.read_order_line_stream(spark, *stream_source(spark, data_dir, "order_lines")),
-        output_path(spark, data_dir, "streamed_daily_gmv_lines"),
-        daily,
-        stream_checkpoint(spark, data_dir, "daily_gmv"),
-    )
-    query.awaitTermination()
-    return order_line_stream.read_daily_gmv(spark, daily)
+    log = _stream_order_lines(spark, data_dir, "daily_gmv_versions")
+    return order_line_stream.refresh_daily_gmv(spark, log, output_path(spark, data_dir, "streamed_daily_gmv"))
 
 
 def stream_ticket_effective_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    table = output_path(spark, data_dir, "streamed_ticket_effective_dates")
-    query = ticket_stream.start_ticket_effective_dates(
+    log = output_path(spark, data_dir, "ticket_changes")
+    ticket_stream.start_ticket_changes(
         ticket_stream.read_ticket_history_stream(spark, *stream_source(spark, data_dir, "ticket_history")),
-        table,
-        stream_checkpoint(spark, data_dir, "ticket_effective_dates"),
+        log,
+        stream_checkpoint(spark, data_dir, "ticket_changes"),
+    ).awaitTermination()
+    return ticket_stream.refresh_ticket_effective_dates(
+        spark, Tables(spark, data_dir).tickets, log, output_path(spark, data_dir, "streamed_ticket_effective_dates")
     )
-    query.awaitTermination()
-    return ticket_stream.read_ticket_effective_dates(spark, Tables(spark, data_dir).tickets, table)
 
 
 def stream_intraday_exposure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    tables = exposure_stream.ExposureTables(output_path(spark, data_dir, "streamed_exposure"))
-    query = exposure_stream.start_exposure_counts(
+    tables = exposure_stream.ExposureTables(output_path(spark, data_dir, "streamed_exposure_facts"))
+    exposure_stream.start_exposure_facts(
         exposure_stream.read_session_stream(spark, *stream_source(spark, data_dir, "sessions")),
         tables,
-        stream_checkpoint(spark, data_dir, "exposure_counts"),
-    )
-    query.awaitTermination()
-    return exposure_stream.read_exposure_counts(spark, tables)
+        stream_checkpoint(spark, data_dir, "exposure_facts"),
+    ).awaitTermination()
+    return exposure_stream.refresh_exposure_counts(spark, tables)

@@ -1,10 +1,9 @@
-"""Parquet tables kept current by key from a feed of row versions.
+"""Partitioned Parquet tables kept current by key from a feed of row versions.
 
-A version replaces the stored row of its key only when it is preferred: by
-default when its version column is greater. "Preferred wins" is associative,
-commutative and idempotent, so any number of batches can be merged in one
-commit, batches may arrive out of order, and merging a batch twice changes
-nothing. That is what makes a rerun after a stop or a crash safe.
+A version replaces the stored row of its key only when it is newer, so
+batches may arrive out of order and merging a batch twice changes nothing.
+Feeds of many small batches are better served by `sources.version_log`, whose
+writers never rewrite a partition.
 
 A merge rewrites only the partitions that hold a changed key:
 
@@ -23,8 +22,6 @@ whose name starts with an underscore, so the log never shows up as data.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,43 +84,26 @@ def write_partitions(df: DataFrame, path: str, partition_by: str, touched: list
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(_partition_dir(path, partition_by, value))
 
 
-def merge_preferred(
-    updates: DataFrame,
-    path: str,
-    key: str,
-    version: str,
-    partition_by: str,
-    prefer: str = "max",
-    before_write: Callable[[list], None] | None = None,
-) -> list:
-    """Merge `updates` into the keyed table at `path`; return the partition values rewritten.
-
-    `prefer="max"` keeps the row with the greatest `version` per key (newer
-    wins); `prefer="min"` keeps the smallest (earliest wins). On a tie the
-    stored row stays, so replaying a batch rewrites nothing. `before_write`
-    receives the partitions about to be rewritten before any file changes,
-    so a caller can record them durably for tables derived from this one.
+def merge_newest(updates: DataFrame, path: str, key: str, version: str, partition_by: str) -> list:
+    """Merge row versions into the keyed table at `path`; return the partition values rewritten.
+
+    Per key the greatest `version` wins. On a tie the stored row stays, so
+    merging a batch again rewrites nothing.
     """
     spark = updates.sparkSession
-    order = F.col(version).desc() if prefer == "max" else F.col(version).asc()
-    incoming = latest_per_key(updates.where(F.col(key).isNotNull()), [key], [order])
+    incoming = latest_per_key(updates.where(F.col(key).isNotNull()), [key], [F.col(version).desc()])
     schema = incoming.schema
     stored = read_if_exists(spark, path, schema)
     if stored is None:
-        incoming = incoming.checkpoint()
-        touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
-        if before_write:
-            before_write(touched)
         write_partitions(incoming, path, partition_by, None)
-        return touched
-    beats = (lambda a, b: a > b) if prefer == "max" else (lambda a, b: a < b)
+        return [r[0] for r in incoming.select(partition_by).distinct().collect()]
     winners = (
         incoming.join(
             stored.select(key, F.col(version).alias("_stored_version"), F.col(partition_by).alias("_stored_part")),
             key,
             "left",
         )
-        .where(F.col("_stored_version").isNull() | beats(F.col(version), F.col("_stored_version")))
+        .where(F.col("_stored_version").isNull() | (F.col(version) > F.col("_stored_version")))
         .checkpoint()
     )
     touched = [
@@ -135,26 +115,12 @@ def merge_preferred(
     ]
     if not touched:
         return []
-    if before_write:
-        before_write(touched)
     kept = stored.where(_partition_filter(partition_by, touched)).join(winners.select(key), key, "left_anti")
     rewritten = kept.unionByName(winners.select(*schema.names)).checkpoint()
     write_partitions(rewritten, path, partition_by, touched)
     return touched
 
 
-def merge_newest(
-    updates: DataFrame,
-    path: str,
-    key: str,
-    version: str,
-    partition_by: str,
-    before_write: Callable[[list], None] | None = None,
-) -> list:
-    """Merge row versions: per key, the greatest `version` wins."""
-    return merge_preferred(updates, path, key, version, partition_by, "max", before_write)
-
-
 def last_commit(spark: SparkSession, path: str) -> int | None:
     """Greatest batch id recorded in the table's commit log, or None."""
     log = read_if_exists(spark, f"{path.rstrip('/')}/{COMMITS}", "batch long")
@@ -163,12 +129,6 @@ def last_commit(spark: SparkSession, path: str) -> int | None:
     return log.agg(F.max("batch")).first()[0]
 
 
-def next_commit(spark: SparkSession, path: str) -> int:
-    """A batch number greater than all recorded ones, whatever stream or checkpoint the batch comes from."""
-    done = last_commit(spark, path)
-    return 0 if done is None else done + 1
-
-
 def record_commit(spark: SparkSession, path: str, batch: int) -> None:
     """Append `batch` to the table's commit log."""
     row = [(int(batch), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]

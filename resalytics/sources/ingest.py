@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from resalytics.functions.dates import MICROS_PER_HOUR, parse_yyyymmdd, utc_date
+from resalytics.operators.orders import current_order_lines
 from resalytics.session import materialize
 from resalytics.sources.current_table import merge_newest, read_if_exists, record_commit, write_partitions
 from resalytics.sources.tables import column_names, read_table, schema_of
+from resalytics.sources.version_log import append, read_log
 
 ORDER_KEY = "order_product_id"
 ORDER_VERSION = "updated_at"
@@ -79,46 +81,44 @@ def epoch_hour(ts: Column | str) -> Column:
 
 def upsert_order_lines(
     order_lines: DataFrame,
-    table_path: str,
+    log_path: str,
     until_hour: int | None = None,
     hours_per_commit: int | None = None,
 ) -> DataFrame:
-    """Merge hourly batches of order-line versions into the current order table.
+    """Merge hourly batches of order-line versions into the current order lines, kept as a log of versions.
 
     A batch is the set of versions whose `updated_at` falls in one UTC hour.
-    What is new is told by the table, not by the clock: a version counts as
-    pending while it is newer than the stored one of its line, so versions that
-    arrive after their hour was applied are not lost. Pending versions are
-    applied in hour order, up to `until_hour` when given, `hours_per_commit` hours per commit (all pending
-    hours in one commit by default; merging is associative, so the grouping
-    does not change the table). A job
-    stopped at any point finds the rest still pending. Rows without a
-    key or `updated_at` are skipped. Returns the current table.
+    What is new is told by the log, not by the clock: a version counts as
+    pending while it is newer than the logged ones of its line, so versions
+    that arrive after their hour was applied are not lost. Pending versions are
+    appended in hour order, up to `until_hour` when given, `hours_per_commit`
+    hours per commit (all of them in one commit by default; the latest version
+    wins, so the grouping does not change the result). A job stopped at any
+    point finds the rest still pending. Rows without a key or `updated_at` are
+    skipped. Returns the current lines.
     """
     spark = order_lines.sparkSession
     keyed = order_lines.where(F.col(ORDER_KEY).isNotNull() & F.col(ORDER_VERSION).isNotNull())
     if until_hour is not None:
         keyed = keyed.where(F.col(ORDER_VERSION) < _hour_start(until_hour + 1))
-    stored = read_current_order_table(spark, table_path).select(ORDER_KEY, F.col(ORDER_VERSION).alias("_stored"))
-    newer = F.col("_stored").isNull() | (F.col(ORDER_VERSION) > F.col("_stored"))
-    # Written once: the commits below change the table it was compared with.
-    pending = materialize(keyed.join(stored, ORDER_KEY, "left").where(newer).select(*order_lines.columns))
-    while True:
-        first, last = pending.agg(F.min(epoch_hour(ORDER_VERSION)), F.max(epoch_hour(ORDER_VERSION))).first()
-        if first is None:
-            break
+    logged = (
+        read_log(spark, log_path, schema_of("order_lines"))
+        .groupBy(ORDER_KEY)
+        .agg(F.max(ORDER_VERSION).alias("_logged"))
+    )
+    newer = F.col("_logged").isNull() | (F.col(ORDER_VERSION) > F.col("_logged"))
+    # Written once: the commits below add to the log it was compared with.
+    pending = materialize(keyed.join(logged, ORDER_KEY, "left").where(newer).select(*ORDER_COLUMNS))
+    first, last = pending.agg(F.min(epoch_hour(ORDER_VERSION)), F.max(epoch_hour(ORDER_VERSION))).first()
+    while first is not None and first <= last:
         end = last if hours_per_commit is None else min(last, first + hours_per_commit - 1)
-        batch = pending.where(F.col(ORDER_VERSION) < _hour_start(end + 1))
-        merge_newest(
-            batch.select(*ORDER_COLUMNS, utc_date("created_at").alias(ORDER_PARTITION)),
-            table_path,
-            ORDER_KEY,
-            ORDER_VERSION,
-            ORDER_PARTITION,
+        batch = pending.where(
+            (F.col(ORDER_VERSION) >= _hour_start(first)) & (F.col(ORDER_VERSION) < _hour_start(end + 1))
         )
-        record_commit(spark, table_path, end)
-        pending = pending.where(F.col(ORDER_VERSION) >= _hour_start(end + 1))
-    return read_current_order_table(spark, table_path).select(*ORDER_COLUMNS)
+        append(current_order_lines(batch), log_path)
+        record_commit(spark, log_path, end)
+        first = pending.where(F.col(ORDER_VERSION) >= _hour_start(end + 1)).agg(F.min(epoch_hour(ORDER_VERSION))).first()[0]
+    return current_order_lines(read_log(spark, log_path, schema_of("order_lines"))).select(*ORDER_COLUMNS)
 
 
 HIT_COLUMNS = [

@@ -1,19 +1,15 @@
 """Live per-day, per-variant experiment counts while intraday shards grow.
 
-Intraday session rows stream in as Parquet files. Three facts are kept
-current by key, each by an idempotent merge (see `sources.current_table`):
+Each micro-batch of session rows appends three kinds of facts to logs (see
+`sources.version_log`):
 
 * exposed sessions, one row per (day, variant, session);
 * carting sessions, one row per session with an add-to-cart hit;
-* order credits, one row per order: the earliest exposed session that
-  reported it (a later-arriving but earlier session takes the credit over).
-
-A micro-batch can change the counts of any day on which one of its sessions,
-or a session that loses an order credit to it, is exposed. Those days are
-found before anything is written, recorded, and then recomputed exactly from
-the three tables, reading only their partitions. Repeated session rows merge
-to the same facts, so they never double count, and a replayed batch
-recomputes the same days to the same values.
+* order credits, one row per order and reporting session.
+
+The counts follow from the distinct facts and, per order, its earliest
+session. A session row that arrives again, or an earlier session that arrives
+later and takes an order's credit over, needs no correction of what was written.
 """
 
 from __future__ import annotations
@@ -23,36 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from resalytics.functions.dates import parse_yyyymmdd
-from resalytics.plans.experiments import DEFAULT_EXPERIMENT_ID, SESSION, exposed_hits, intraday_hits
-from resalytics.sources.current_table import (
-    merge_preferred,
-    next_commit,
-    read_if_exists,
-    record_commit,
-    write_partitions,
+from resalytics.plans.experiments import (
+    DEFAULT_EXPERIMENT_ID,
+    SESSION,
+    cart_hits,
+    exposed_hits,
+    first_touch_from_exposures,
+    intraday_hits,
 )
 from resalytics.sources.tables import schema_of
+from resalytics.sources.version_log import append, read_log
 
-BUCKETS = 16
-EXPOSED_SCHEMA = (
-    "key string, user_type string, fullVisitorId string, visitId bigint, version int, date date"
-)
-CARTING_SCHEMA = ("key string, fullVisitorId string, visitId bigint, version int, bucket int")
+EXPOSED_SCHEMA = "date date, user_type string, fullVisitorId string, visitId bigint"
+CARTING_SCHEMA = "fullVisitorId string, visitId bigint"
 CREDITS_SCHEMA = (
-    "order_id string, fullVisitorId string, visitId bigint, hitNumber bigint, user_type string, "
-    "rank struct<visitStartTime: bigint, fullVisitorId: string, visitId: bigint, hitNumber: bigint, user_type: string>, "
-    "bucket int"
+    "order_id string, visitStartTime bigint, fullVisitorId string, visitId bigint, hitNumber bigint, user_type string"
 )
-COUNTS_SCHEMA = ("user_type string, exposed bigint, carting bigint, ordering bigint, date date")
-
-
-def read_session_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    reader = spark.readStream.schema(schema_of("sessions")).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+CREDIT_COLUMNS = ["order_id", "visitStartTime", *SESSION, "hitNumber", "user_type"]
 
 
 class ExposureTables:
@@ -65,117 +48,69 @@ class ExposureTables:
         self.credits = f"{root}/order_credits"
         self.counts = f"{root}/exposure_counts"
 
-    def touched_path(self, batch_id: int) -> str:
-        return f"{self.counts}/_touched/batch_id={batch_id}"
 
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    df = read_if_exists(spark, path, schema)
-    return spark.createDataFrame([], schema) if df is None else df
-
-
-def _bucket(*cols: str) -> F.Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(BUCKETS)).cast("int").alias("bucket")
-
-
-def counts_for_days(spark: SparkSession, tables: ExposureTables, days: list) -> DataFrame:
-    """Exact counts of the given days from the maintained tables."""
-    exposed = _read(spark, tables.exposed, EXPOSED_SCHEMA).where(F.col("date").isin(days))
-    carting = _read(spark, tables.carting, CARTING_SCHEMA).select(*SESSION, F.lit(1).alias("_cart"))
-    credited = (
-        _read(spark, tables.credits, CREDITS_SCHEMA)
-        .where(F.col("user_type").isNotNull())
-        .select(*SESSION, "user_type")
-        .distinct()
-        .withColumn("_order", F.lit(1))
-    )
-    return (
-        exposed.join(carting, SESSION, "left")
-        .join(credited, [*SESSION, "user_type"], "left")
-        .groupBy("date", "user_type")
-        .agg(
-            F.count(F.lit(1)).alias("exposed"),
-            F.count("_cart").alias("carting"),
-            F.count("_order").alias("ordering"),
-        )
-        .select("user_type", "exposed", "carting", "ordering", "date")
-    )
+def read_session_stream(
+    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    reader = spark.readStream.schema(schema_of("sessions")).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
-def exposure_counts_sink(tables: ExposureTables, experiment_id: str = DEFAULT_EXPERIMENT_ID):
-    """`foreachBatch` function updating the three fact tables and the day counts."""
+def exposure_facts_sink(tables: ExposureTables, experiment_id: str = DEFAULT_EXPERIMENT_ID):
+    """`foreachBatch` function appending the facts of a batch of session rows."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        hits = intraday_hits(batch).checkpoint()
-        exposures = exposed_hits(hits, experiment_id).withColumn("day", parse_yyyymmdd("date")).checkpoint()
-
-        batch_sessions = hits.select(*SESSION).distinct()
-        batch_orders = exposures.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-        losing = _read(spark, tables.credits, CREDITS_SCHEMA).join(batch_orders, "order_id", "left_semi")
-        sessions = batch_sessions.unionByName(losing.select(*SESSION))
-        stored_days = (
-            _read(spark, tables.exposed, EXPOSED_SCHEMA).join(sessions, SESSION, "left_semi").select(F.col("date").alias("day"))
-        )
-        touched = exposures.where(F.col("user_type").isNotNull()).select("day").unionByName(stored_days).distinct()
-        # Added to the days of an earlier, interrupted try of this batch, whose merges may hide them now.
-        touched.where(F.col("day").isNotNull()).write.mode("append").parquet(tables.touched_path(batch_id))
-        recorded = spark.read.schema("day date").parquet(tables.touched_path(batch_id))
-        days = [r[0] for r in recorded.distinct().collect()]
-
-        session_key = F.to_json(F.struct(*SESSION))
-        merge_preferred(
-            exposures.where(F.col("user_type").isNotNull()).select(
-                F.to_json(F.struct("day", "user_type", *SESSION)).alias("key"),
-                "user_type",
-                *SESSION,
-                F.lit(0).alias("version"),
-                F.col("day").alias("date"),
-            ),
-            tables.exposed,
-            "key",
-            "version",
-            "date",
-        )
-        merge_preferred(
-            hits.where("is_cart").select(session_key.alias("key"), *SESSION, F.lit(0).alias("version"), _bucket(*SESSION)),
-            tables.carting,
-            "key",
-            "version",
-            "bucket",
+        hits = intraday_hits(batch)
+        columns = ["date", *CREDIT_COLUMNS]
+        exposures = exposed_hits(hits, experiment_id, columns).persist()
+        exposed = exposures.where(F.col("user_type").isNotNull()).select(
+            parse_yyyymmdd("date").alias("date"), "user_type", *SESSION
         )
-        rank = F.struct("visitStartTime", "fullVisitorId", "visitId", "hitNumber", "user_type")
-        merge_preferred(
-            exposures.where(F.col("order_id").isNotNull()).select(
-                "order_id", *SESSION, "hitNumber", "user_type", rank.alias("rank"), _bucket("order_id")
-            ),
-            tables.credits,
-            "order_id",
-            "rank",
-            "bucket",
-            prefer="min",
-        )
-        if days:
-            write_partitions(counts_for_days(spark, tables, days), tables.counts, "date", days)
-        record_commit(spark, tables.counts, next_commit(spark, tables.counts))
+        append(exposed.distinct(), tables.exposed)
+        append(exposures.where(F.col("order_id").isNotNull()).select(*CREDIT_COLUMNS).distinct(), tables.credits)
+        exposures.unpersist()
+        append(cart_hits(batch).select(*SESSION).distinct(), tables.carting)
 
     return apply
 
 
-def start_exposure_counts(
+def start_exposure_facts(
     session_stream: DataFrame,
     tables: ExposureTables,
     checkpoint_location: str,
     experiment_id: str = DEFAULT_EXPERIMENT_ID,
     available_now: bool = True,
 ) -> StreamingQuery:
-    writer = session_stream.writeStream.foreachBatch(exposure_counts_sink(tables, experiment_id)).option(
+    """Start the stream; with `available_now` it stops once every landed file is in the logs."""
+    writer = session_stream.writeStream.foreachBatch(exposure_facts_sink(tables, experiment_id)).option(
         "checkpointLocation", checkpoint_location
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_exposure_counts(spark: SparkSession, tables: ExposureTables) -> DataFrame:
-    """The maintained counts: date, user_type, exposed, carting, ordering."""
-    return _read(spark, tables.counts, COUNTS_SCHEMA).select("date", "user_type", "exposed", "carting", "ordering")
+def refresh_exposure_counts(spark: SparkSession, tables: ExposureTables) -> DataFrame:
+    """Write exposed, carting and ordering sessions per day and variant and return them as stored."""
+    carting = read_log(spark, tables.carting, CARTING_SCHEMA).distinct().withColumn("cart", F.lit(1))
+    ordering = (
+        first_touch_from_exposures(read_log(spark, tables.credits, CREDITS_SCHEMA))
+        .select(*SESSION, "user_type")
+        .distinct()
+        .withColumn("order", F.lit(1))
+    )
+    counts = (
+        read_log(spark, tables.exposed, EXPOSED_SCHEMA)
+        .distinct()
+        .join(carting, SESSION, "left")
+        .join(ordering, [*SESSION, "user_type"], "left")
+        .groupBy("date", "user_type")
+        .agg(
+            F.count(F.lit(1)).alias("exposed"),
+            F.count("cart").alias("carting"),
+            F.count("order").alias("ordering"),
+        )
+    )
+    counts.write.mode("overwrite").parquet(tables.counts)
+    return spark.read.schema(counts.schema).parquet(tables.counts)

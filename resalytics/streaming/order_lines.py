@@ -1,43 +1,23 @@
-"""Streaming order-line versions into the current order table and daily sales.
+"""Streaming order-line versions into the current order lines and daily sales.
 
 Order-line versions arrive as Parquet files in a landing folder. A Structured
 Streaming file source picks up new files (its offsets live in the query's
-checkpoint folder), and a `foreachBatch` sink merges each micro-batch into
-tables kept current by key (see `sources.current_table`).
-
-Exactly-once results after a restart come from two facts:
-
-* Spark re-delivers a micro-batch only with the same batch id and rows;
-* every step of a batch is idempotent, so a batch interrupted half-way, or
-  delivered again under a new checkpoint, is simply run again.
+checkpoint folder) and a `foreachBatch` sink appends each micro-batch to a log
+of versions (see `sources.version_log`). The current lines are the latest
+versions in the log, so late, stale and repeated versions need no care.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from resalytics.functions.dates import utc_date
-from resalytics.operators.orders import is_post_cancel
-from resalytics.sources.current_table import (
-    merge_newest,
-    next_commit,
-    read_if_exists,
-    record_commit,
-    write_partitions,
-)
-from resalytics.sources.ingest import (
-    ORDER_COLUMNS,
-    ORDER_KEY,
-    ORDER_PARTITION,
-    ORDER_VERSION,
-    read_current_order_table,
-)
+from resalytics.operators.orders import current_order_lines
+from resalytics.plans.sales import daily_sales
+from resalytics.sources.ingest import ORDER_COLUMNS, ORDER_KEY, ORDER_VERSION
 from resalytics.sources.tables import schema_of
-
-MONEY = "decimal(28,2)"
-TOUCHED = "_touched"
+from resalytics.sources.version_log import append, read_log
 
 
 def read_order_line_stream(
@@ -50,105 +30,48 @@ def read_order_line_stream(
     return reader.parquet(source_dir)
 
 
-def _has_key() -> F.Column:
+def _has_key() -> Column:
     return F.col(ORDER_KEY).isNotNull() & F.col(ORDER_VERSION).isNotNull()
 
 
-def _quarantine(batch: DataFrame, batch_id: int, quarantine_path: str) -> None:
-    (
-        batch.where(~_has_key())
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(quarantine_path)
-    )
-
-
-def _versions(batch: DataFrame) -> DataFrame:
-    return batch.where(_has_key()).select(*ORDER_COLUMNS, utc_date("created_at").alias(ORDER_PARTITION))
-
-
-def current_lines_sink(table_path: str, quarantine_path: str):
-    """`foreachBatch` function merging each micro-batch into the current order table."""
+def order_lines_sink(log_path: str, quarantine_path: str):
+    """`foreachBatch` function appending versions to the log, and rows without a key to the quarantine table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # No batch is skipped by its id: a new checkpoint counts from 0 again, and merging twice changes nothing.
-        spark = batch.sparkSession
-        _quarantine(batch, batch_id, quarantine_path)
-        merge_newest(_versions(batch), table_path, ORDER_KEY, ORDER_VERSION, ORDER_PARTITION)
-        record_commit(spark, table_path, next_commit(spark, table_path))
+        rows = batch.select(*ORDER_COLUMNS)
+        append(current_order_lines(rows.where(_has_key())), log_path)
+        append(rows.where(~_has_key()), quarantine_path)
 
     return apply
 
 
-def start_current_order_lines(
-    stream: DataFrame, table_path: str, quarantine_path: str, checkpoint_location: str, available_now: bool = True
+def start_order_lines(
+    stream: DataFrame, log_path: str, quarantine_path: str, checkpoint_location: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the upsert stream; with `available_now` it stops once every landed file is merged."""
-    writer = stream.writeStream.foreachBatch(current_lines_sink(table_path, quarantine_path)).option(
+    """Start the stream; with `available_now` it stops once every landed file is in the log."""
+    writer = stream.writeStream.foreachBatch(order_lines_sink(log_path, quarantine_path)).option(
         "checkpointLocation", checkpoint_location
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-DAILY_SCHEMA = (f"gmv {MONEY}, orders bigint, created_at date")
+def read_streamed_order_lines(spark: SparkSession, log_path: str) -> DataFrame:
+    """The latest version of every streamed line."""
+    return current_order_lines(read_log(spark, log_path, schema_of("order_lines"))).select(*ORDER_COLUMNS)
 
 
-def daily_from_lines(lines: DataFrame) -> DataFrame:
-    """Post-cancel GMV and distinct orders per order day of current lines."""
-    return (
-        lines.where(is_post_cancel())
-        .groupBy(F.col(ORDER_PARTITION).alias("created_at"))
-        .agg(F.sum("gmv").cast(MONEY).alias("gmv"), F.count_distinct("order_id").alias("orders"))
-        .select("gmv", "orders", "created_at")
-    )
+def read_quarantined_order_lines(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The distinct rows that arrived without a key or version time."""
+    return read_log(spark, quarantine_path, schema_of("order_lines")).distinct()
 
 
-def daily_gmv_sink(lines_path: str, daily_path: str):
-    """`foreachBatch` function keeping daily post-cancel sales current.
+def refresh_daily_gmv(spark: SparkSession, log_path: str, daily_path: str) -> DataFrame:
+    """Write the daily post-cancel sales of the streamed lines to `daily_path` and return them as stored.
 
-    A new version moves its line's contribution: the line's old day loses it
-    and its new day gains it. Rather than adding and subtracting amounts (not
-    replay-safe, and distinct order counts cannot be subtracted), every day
-    whose lines changed is recomputed from the current order table, reading
-    only those day partitions. The days are recorded before the merge writes
-    anything and added to those of an earlier, interrupted try, so a rerun
-    still recomputes them all.
+    Computed from the latest versions, so what a superseded version added to
+    its day is gone without being subtracted.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched_path = f"{daily_path.rstrip('/')}/{TOUCHED}/batch_id={batch_id}"
-
-        def remember(days: list) -> None:
-            spark.createDataFrame([(d,) for d in days], "day date").write.mode("append").parquet(touched_path)
-
-        merge_newest(_versions(batch), lines_path, ORDER_KEY, ORDER_VERSION, ORDER_PARTITION, remember)
-        recorded = read_if_exists(spark, touched_path, "day date")
-        days = [] if recorded is None else [r[0] for r in recorded.distinct().collect()]
-        if days:
-            lines = read_current_order_table(spark, lines_path).where(F.col(ORDER_PARTITION).isin(days))
-            write_partitions(daily_from_lines(lines), daily_path, "created_at", days)
-        record_commit(spark, daily_path, next_commit(spark, daily_path))
-
-    return apply
-
-
-def start_daily_gmv(
-    stream: DataFrame, lines_path: str, daily_path: str, checkpoint_location: str, available_now: bool = True
-) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(daily_gmv_sink(lines_path, daily_path)).option(
-        "checkpointLocation", checkpoint_location
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_daily_gmv(spark: SparkSession, daily_path: str) -> DataFrame:
-    """The maintained daily table: created_at, gmv, orders (days with a post-cancel line)."""
-    daily = read_if_exists(spark, daily_path, DAILY_SCHEMA)
-    if daily is None:
-        daily = spark.createDataFrame([], DAILY_SCHEMA)
-    return daily.select("created_at", "gmv", "orders")
+    daily = daily_sales(read_log(spark, log_path, schema_of("order_lines"))).select("created_at", "gmv", "orders")
+    daily.write.mode("overwrite").parquet(daily_path)
+    return spark.read.schema(daily.schema).parquet(daily_path)

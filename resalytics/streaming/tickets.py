@@ -1,22 +1,10 @@
 """Ticket effective dates kept current while the change log streams in.
 
-The change log arrives out of order and late. Each ticket's effective date
-depends only on two facts folded from its history: the latest exact-date
-value (by change date) and the time of its latest change of any field. Both
-are order-insensitive aggregates, so Spark's streaming aggregation keeps them
-per ticket in its state store; a row arriving late, however late, is folded
-in by its change date, and a repeated row changes neither aggregate.
-
-Each micro-batch emits the tickets whose aggregates changed; a `foreachBatch`
-sink turns them into effective dates and merges them into a results table
-keyed by ticket, the row of the latest batch winning. Tickets with no history
-at all are added when the table is read, from the static ticket table.
-
-State holds two small values per ticket and never expires, since a row of
-any age must still be folded in; with many millions of tickets, run the
-query with the RocksDB state store
-(`spark.sql.streaming.stateStore.providerClass`) so state lives on local
-disk rather than in executor memory.
+A ticket's effective date depends only on its latest exact date and its latest
+change of any kind. Each micro-batch appends both, per ticket it touches, to a
+log (see `sources.version_log`); the latest over the whole log gives the
+ticket's date. Rows may arrive in any order, however late, and any number of
+times.
 """
 
 from __future__ import annotations
@@ -25,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from resalytics.plans.shipping import effective_date_from_summary, ticket_history_summary
-from resalytics.sources.current_table import merge_newest, next_commit, read_if_exists, record_commit
+from resalytics.plans.shipping import EXACT_DATE, effective_date_from_summary, effective_value
 from resalytics.sources.tables import schema_of
+from resalytics.sources.version_log import append, read_log
 
-RESULT_SCHEMA = ("issues_id string, effective_date date, source string, batch_id long, bucket int")
-BUCKETS = 16
+LOG_SCHEMA = "issues_id string, exact struct<date: timestamp, value: string>, last_change_at timestamp"
 
 
 def read_ticket_history_stream(
@@ -42,46 +29,45 @@ def read_ticket_history_stream(
     return reader.parquet(source_dir)
 
 
-def effective_dates_sink(table_path: str, buckets: int = BUCKETS):
-    """`foreachBatch` function merging changed ticket summaries into the results table."""
-
-    def apply(summaries: DataFrame, batch_id: int) -> None:
-        spark = summaries.sparkSession
-        # Later results win; counted by the table, as a new checkpoint starts its batch ids at 0 again.
-        version = next_commit(spark, table_path)
-        date, source = effective_date_from_summary()
-        results = summaries.select(
-            "issues_id",
-            date.alias("effective_date"),
-            source.alias("source"),
-            F.lit(version).cast("long").alias("batch_id"),
-            F.pmod(F.xxhash64("issues_id"), F.lit(buckets)).cast("int").alias("bucket"),
+def _latest(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("issues_id").agg(
+        F.max("exact").alias("exact"), F.max("last_change_at").alias("last_change_at")
+    )
+
+
+def ticket_changes_sink(log_path: str):
+    """`foreachBatch` function appending the latest changes of each ticket in the batch."""
+
+    def apply(history: DataFrame, batch_id: int) -> None:
+        exact = F.when(
+            F.col("updated_field") == EXACT_DATE, F.struct(F.col("date"), effective_value().alias("value"))
         )
-        merge_newest(results, table_path, "issues_id", "batch_id", "bucket")
-        record_commit(spark, table_path, version)
+        append(_latest(history.select("issues_id", exact.alias("exact"), F.col("date").alias("last_change_at"))), log_path)
 
     return apply
 
 
-def start_ticket_effective_dates(
-    history_stream: DataFrame, table_path: str, checkpoint_location: str, available_now: bool = True
+def start_ticket_changes(
+    history_stream: DataFrame, log_path: str, checkpoint_location: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the stream: per-ticket aggregates in Spark state, results merged per micro-batch."""
-    writer = (
-        ticket_history_summary(history_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(effective_dates_sink(table_path))
-        .option("checkpointLocation", checkpoint_location)
+    """Start the stream; with `available_now` it stops once every landed file is in the log."""
+    writer = history_stream.writeStream.foreachBatch(ticket_changes_sink(log_path)).option(
+        "checkpointLocation", checkpoint_location
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_ticket_effective_dates(spark: SparkSession, tickets: DataFrame, table_path: str) -> DataFrame:
-    """One row per ticket: its maintained effective date, NULL for tickets without history."""
-    results = read_if_exists(spark, table_path, RESULT_SCHEMA)
-    if results is None:
-        results = spark.createDataFrame([], RESULT_SCHEMA)
-    return tickets.select("issues_id").join(
-        results.select("issues_id", "effective_date", "source"), "issues_id", "left"
+def refresh_ticket_effective_dates(
+    spark: SparkSession, tickets: DataFrame, log_path: str, table_path: str
+) -> DataFrame:
+    """Write one row per ticket with its effective date (NULL without history) and return the table as stored."""
+    changes = _latest(read_log(spark, log_path, LOG_SCHEMA)).withColumn("exact_value", F.col("exact.value"))
+    date, source = effective_date_from_summary()
+    dates = (
+        tickets.select("issues_id")
+        .join(changes, "issues_id", "left")
+        .select("issues_id", date.alias("effective_date"), source.alias("source"))
     )
+    dates.write.mode("overwrite").parquet(table_path)
+    return spark.read.schema(dates.schema).parquet(table_path)

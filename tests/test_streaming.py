@@ -84,49 +84,52 @@ def expected_current(spark):
 
 
 def test_stream_current_order_lines_resumes_after_stop(spark, feed_dir):
-    landing, table, quarantine, checkpoint = (feed_dir / n for n in ("landing", "table", "quarantine", "checkpoint"))
+    landing, log, quarantine, checkpoint = (str(feed_dir / n) for n in ("landing", "log", "quarantine", "checkpoint"))
+    landing = Path(landing)
     land(spark, FIRST, order_schema(), landing, "a.parquet", feed_dir)
     land(spark, SECOND, order_schema(), landing, "b.parquet", feed_dir)
 
     def run():
         stream = order_line_stream.read_order_line_stream(spark, str(landing), max_files_per_trigger=1)
-        order_line_stream.start_current_order_lines(stream, str(table), str(quarantine), str(checkpoint)).awaitTermination()
+        order_line_stream.start_order_lines(stream, log, quarantine, checkpoint).awaitTermination()
+
+    def current():
+        return as_bag(order_line_stream.read_streamed_order_lines(spark, log).collect())
 
     run()
-    first_run = last_commit(spark, str(table))
+    logged = spark.read.parquet(log).count()
     land(spark, THIRD, order_schema(), landing, "c.parquet", feed_dir)
     run()
-    assert last_commit(spark, str(table)) > first_run
-    stored = ingest.read_current_order_table(spark, str(table)).select(*ingest.ORDER_COLUMNS)
-    assert as_bag(stored.collect()) == as_bag(expected_current(spark).collect())
-    quarantined = spark.read.parquet(str(quarantine))
-    assert quarantined.count() == 1
-
-    # A replayed micro-batch and re-merging rows already applied change nothing.
-    sink = order_line_stream.current_lines_sink(str(table), str(quarantine))
+    # The resumed run read the third file only: the latest version of each of its four lines.
+    assert spark.read.parquet(log).count() == logged + 4
+    assert current() == as_bag(expected_current(spark).collect())
+    assert order_line_stream.read_quarantined_order_lines(spark, quarantine).count() == 1
+
+    # A replayed micro-batch and rows already applied change nothing.
+    sink = order_line_stream.order_lines_sink(log, quarantine)
     sink(spark.createDataFrame(THIRD, order_schema()), 0)
     sink(spark.createDataFrame(FEED, order_schema()), 99)
-    again = ingest.read_current_order_table(spark, str(table)).select(*ingest.ORDER_COLUMNS)
-    assert as_bag(again.collect()) == as_bag(expected_current(spark).collect())
+    assert current() == as_bag(expected_current(spark).collect())
+    assert order_line_stream.read_quarantined_order_lines(spark, quarantine).count() == 1
 
 
 def test_stream_daily_gmv_equals_daily_sales_after_restart(spark, feed_dir):
-    landing, lines, daily, checkpoint = (feed_dir / n for n in ("landing", "lines", "daily", "checkpoint"))
+    landing = feed_dir / "landing"
+    log, quarantine, daily, checkpoint = (str(feed_dir / n) for n in ("log", "quarantine", "daily", "checkpoint"))
 
     def run():
         stream = order_line_stream.read_order_line_stream(spark, str(landing), max_files_per_trigger=1)
-        order_line_stream.start_daily_gmv(stream, str(lines), str(daily), str(checkpoint)).awaitTermination()
+        order_line_stream.start_order_lines(stream, log, quarantine, checkpoint).awaitTermination()
+        return order_line_stream.refresh_daily_gmv(spark, log, daily)
 
     land(spark, FIRST + SECOND, order_schema(), landing, "a.parquet", feed_dir)
-    run()
-    partial = order_line_stream.read_daily_gmv(spark, str(daily))
+    partial = run()
     assert {r.created_at: r.gmv for r in partial.collect()} == {
         dt.date(2024, 2, 28): Decimal("150.00"),
         dt.date(2024, 2, 29): Decimal("50.00"),
     }
     land(spark, THIRD, order_schema(), landing, "b.parquet", feed_dir)
-    run()
-    result = order_line_stream.read_daily_gmv(spark, str(daily))
+    result = run()
     keyed = spark.createDataFrame(FEED, order_schema()).where(F.col("order_product_id").isNotNull())
     expected = sales.daily_sales(keyed).select("created_at", "gmv", "orders")
     assert as_bag(result.collect()) == as_bag(expected.collect())
@@ -177,19 +180,19 @@ HISTORY_EARLY_LATER = [
 
 
 def test_stream_ticket_effective_dates_accepts_late_rows(spark, feed_dir):
-    landing, table, checkpoint = (feed_dir / n for n in ("landing", "table", "checkpoint"))
+    landing, log, table, checkpoint = (feed_dir / n for n in ("landing", "log", "table", "checkpoint"))
     history_schema = schema_of("ticket_history")
     tickets = spark.createDataFrame(TICKETS, schema_of("tickets"))
 
     def run():
         stream = ticket_stream.read_ticket_history_stream(spark, str(landing))
-        ticket_stream.start_ticket_effective_dates(stream, str(table), str(checkpoint)).awaitTermination()
+        ticket_stream.start_ticket_changes(stream, str(log), str(checkpoint)).awaitTermination()
 
     land(spark, HISTORY_LATE_FIRST, history_schema, landing, "a.parquet", feed_dir)
     run()
     land(spark, HISTORY_EARLY_LATER, history_schema, landing, "b.parquet", feed_dir)
     run()
-    result = ticket_stream.read_ticket_effective_dates(spark, tickets, str(table))
+    result = ticket_stream.refresh_ticket_effective_dates(spark, tickets, str(log), str(table))
     history = spark.createDataFrame(HISTORY_LATE_FIRST + HISTORY_EARLY_LATER, history_schema)
     expected = shipping.ticket_effective_dates(tickets, history)
     assert as_bag(result.collect()) == as_bag(expected.select(*result.columns).collect())
@@ -220,14 +223,14 @@ def test_stream_exposure_counts_resume_over_split_shards(spark, odd, tmp_path):
 
     def run():
         stream = exposure_stream.read_session_stream(spark, str(landing), max_files_per_trigger=1)
-        exposure_stream.start_exposure_counts(stream, tables, checkpoint).awaitTermination()
+        exposure_stream.start_exposure_facts(stream, tables, checkpoint).awaitTermination()
 
     land_part(0)
     land_part(1)
     run()
     land_part(2)
     run()
-    result = exposure_stream.read_exposure_counts(spark, tables)
+    result = exposure_stream.refresh_exposure_counts(spark, tables)
     at_once = jobs.stream_intraday_exposure_counts(spark, odd)
     assert as_bag(result.collect()) == as_bag(at_once.collect())
     assert result.count() > 0
