@@ -234,6 +234,10 @@ def listing_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.listing_price_histogram(Tables(spark, data_dir).products)
 
 
+def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.similar_listings(Tables(spark, data_dir).products)
+
+
 def unknown_sku_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return catalogue.unknown_sku_lines(t.order_lines, t.tickets, t.products)
