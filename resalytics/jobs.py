@@ -14,7 +14,7 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resalytics.plans import buyers, catalogue, experiments, mart, refunds, sales, shipping, web
+from resalytics.plans import buyers, bypass_risk, catalogue, experiments, mart, refunds, sales, shipping, web
 from resalytics.session import ensure_checkpoint_dir, materialize, stream_checkpoint_root, table_root
 from resalytics.sources import ingest
 from resalytics.sources.tables import Tables, stream_source, table_path
@@ -270,6 +270,11 @@ def bypass_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return refunds.bypass_suspects(t.refunds, t.order_lines, t.products, t.product_history, reuse=materialize)
 
 
+def bypass_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return bypass_risk.open_refund_risks(t.refunds, t.refund_reviews, t.order_lines, t.products, t.product_history)
+
+
 def refund_rate_by_reason_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return refunds.refund_rate_by_reason_monthly(t.refunds, t.order_lines)
