@@ -47,6 +47,13 @@ def test_elapsed_calendar_units(spark):
     assert one(spark, dates.whole_years("a", "b"), rows, schema) == [1, 0, 0]
     assert one(spark, dates.months_crossed("a", "b"), rows, schema) == [12, 12, 1]
     assert one(spark, dates.whole_elapsed_days("a", "b"), rows, schema) == [365, 364, 0]
+    assert one(spark, dates.whole_months("a", "b"), rows, schema) == [12, 11, 0]
+    short = [
+        (dt.datetime(2023, 2, 28, 10), dt.datetime(2023, 1, 31, 10)),  # February lacks the day: its last one counts
+        (dt.datetime(2023, 3, 30, 10), dt.datetime(2023, 1, 31, 10)),
+        (dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 31, 10)),
+    ]
+    assert one(spark, dates.whole_months("a", "b"), short, schema) == [1, 1, -1]
 
 
 def test_utc_date_ignores_session_zone(spark):
