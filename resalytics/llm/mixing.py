@@ -11,7 +11,7 @@ Whether a document is kept depends on a hash of its id and that probability:
 the choice is the same in every run and after a lost executor.
 
 Defined results: NULL sources, languages or topics are values of their own; a
-document without text is kept with its cell's probability; a value that the
+document without words is kept with its cell's probability; a value that the
 stated targets leave out gets no weight; an empty corpus stays empty.
 """
 
@@ -23,7 +23,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resalytics.llm.text import whole_text
+from resalytics.llm.text import WORD, whole_text
 from resalytics.session import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -32,22 +32,30 @@ FLATTEN = 0.9
 #: Up to so many cells are raked in one task and broadcast to the documents.
 SMALL_CELLS = 100_000
 
-#: Bytes of text that make up a token, roughly, in European languages.
-TOKEN_BYTES = 4
-
-#: Rough topics by what a text mentions, tried in this order.
-TOPICS = {
-    "licensing": ("Licensed under", "All rights reserved", "Copyright"),
-    "contact": ("@",),
-    "tabular": (" | ",),
-}
+#: What tells that a text states a licence, in any letter case.
+LICENCE_MARKS = ("licensed under", "all rights reserved", "copyright")
+#: An e-mail address, from the last character before its @.
+ADDRESS = r"[A-Za-z0-9._-]@[A-Za-z0-9-]+\.[A-Za-z]"
 
 
 def rough_topic(text: str | Column = "text") -> Column:
-    """A topic for corpora that carry none: the first of `TOPICS` that the text mentions, else prose."""
+    """A topic for corpora that carry none: the first of licensing, contact and tabular that fits, else prose."""
     text = whole_text(text)
-    mentions = {topic: reduce(or_, [F.contains(text, F.lit(m)) for m in marks]) for topic, marks in TOPICS.items()}
-    return F.coalesce(*[F.when(mentioned, F.lit(topic)) for topic, mentioned in mentions.items()], F.lit("prose"))
+    licence = reduce(or_, [F.contains(F.lower(text), F.lit(mark)) for mark in LICENCE_MARKS])
+    # Few texts have an @, and looking for one is much quicker than matching the pattern.
+    address = F.contains(text, F.lit("@")) & text.rlike(ADDRESS)
+    return (
+        F.when(licence, "licensing")
+        .when(address, "contact")
+        .when(F.contains(text, F.lit(" | ")), "tabular")
+        .otherwise("prose")
+    )
+
+
+def measure(documents: DataFrame) -> DataFrame:
+    """`documents` with `n_tokens` (words) and `topic`: their own where they have that column, else `rough_topic`."""
+    topic = F.col("topic") if "topic" in documents.columns else rough_topic()
+    return documents.withColumns({"topic": topic, "n_tokens": F.regexp_count(whole_text(), F.lit(WORD)).cast("long")})
 
 
 def rake(
@@ -100,14 +108,16 @@ def mix(
 ) -> DataFrame:
     """`documents` (`doc_id`, `text`, `source`, `lang`, any more) with their part in the mixture.
 
-    A `topic` column is used where there is one, else `rough_topic`. Added:
-    `topic`, `n_tokens` (estimated from the text's bytes), `probability` and `sampled`. Every row comes
-    back; the mixture is those with `sampled`.
+    Added: `topic` and `n_tokens` as `measure` gives them, `probability` and
+    `sampled`. Every row comes back; the mixture is those with `sampled`.
     """
-    topic = F.col("topic") if "topic" in documents.columns else rough_topic()
-    counted = documents.withColumns(
-        {"topic": topic, "n_tokens": F.ceil(F.octet_length(whole_text()) / TOKEN_BYTES).cast("long")}
-    )
+    return draw(measure(documents), targets, flatten, seed)
+
+
+def draw(
+    counted: DataFrame, targets: dict[str, dict[str, float]] | None = None, flatten: float = FLATTEN, seed: int = 42
+) -> DataFrame:
+    """`mix` for documents that `measure` has counted; reads them twice and needs no text."""
     cells = materialize(counted.groupBy(*DIMENSIONS).agg(F.sum(F.greatest("n_tokens", F.lit(1))).alias("tokens")))
     small = cells.count() <= SMALL_CELLS
     weighted = rake(cells.coalesce(1) if small else cells, targets, flatten).select(

@@ -15,12 +15,12 @@ from resalytics.llm.byte_bpe import ByteBPE, token_count
 from resalytics.llm.embedding_dedup import near_duplicate_vectors
 from resalytics.llm.html_text import extract_text
 from resalytics.llm.line_dedup import drop_repeated_lines
-from resalytics.llm.mixing import mix
+from resalytics.llm.mixing import draw, measure
 from resalytics.llm.quality import score_quality
 from resalytics.llm.secret_scan import RULES, scan_versions
 from resalytics.llm.sharding import assign_shards
 from resalytics.llm.simhash import near_duplicate_classes
-from resalytics.session import scratch_folder
+from resalytics.session import materialize, scratch_folder
 
 BASE_SECRETS = ("assign", "access", "hex")
 
@@ -91,7 +91,9 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability in the flattened mixture, and whether it is drawn."""
-    return mix(_table(spark, data_dir, "documents")).select(
+    # The texts are read once; what is drawn from are their counts.
+    counted = materialize(measure(_table(spark, data_dir, "documents")).drop("text"))
+    return draw(counted).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
     )
 
