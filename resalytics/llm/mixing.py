@@ -2,10 +2,12 @@
 
 The corpus is first counted into cells, one per combination of source, language
 and topic. Iterative proportional fitting then scales the cells' token weights
-to one marginal after the other until all of them hold at once. A cell's
-weight over its tokens, relative to the largest such ratio, is the probability
-with which its documents are kept, so the expected mixture has the target
-shares and no document is ever needed twice.
+to one marginal after the other until all of them hold at once. The weights
+add up to the mixture's budget of tokens, and a cell's weight over its tokens is
+the probability with which its documents are kept. No document is ever needed
+twice: a value with fewer tokens than its target asks for is kept whole, and the
+other values share the rest of the budget by their targets. A rare value thus
+never decides how much of the others is drawn.
 
 Whether a document is kept depends on a hash of its id and that probability:
 the choice is the same in every run and after a lost executor.
@@ -29,9 +31,14 @@ from resalytics.session import materialize
 DIMENSIONS = ("source", "lang", "topic")
 #: Exponent that flattens the corpus's own shares where no target shares are stated.
 FLATTEN = 0.9
+#: Part of the corpus's tokens that is drawn where no budget is stated.
+DRAWN_SHARE = 0.6
 #: Up to so many cells are raked in one task and broadcast to the documents.
 SMALL_CELLS = 100_000
 
+#: A cell of which more than this part is to be drawn is kept whole: the rest is rounding.
+WHOLE = 1 - 1e-6
+
 #: What tells that a text states a licence, in any letter case.
 LICENCE_MARKS = ("licensed under", "all rights reserved", "copyright")
 #: An e-mail address, from the last character before its @.
@@ -64,9 +71,13 @@ def rake(
     flatten: float = FLATTEN,
     tolerance: float = 1e-6,
     max_rounds: int = 60,
+    budget: float | None = None,
 ) -> DataFrame:
     """Add `weight` to `cells` (the dimensions and `tokens`) so that all marginals meet their targets.
 
+    With a `budget` the weights add up to it and no cell weighs more than its
+    tokens; without one they add up to one, whatever the cells hold.
+
     `targets` maps a dimension to its values' shares, which need not add up to
     one. A dimension without any gets its own token sums to the power
     `flatten`. Targets that contradict each other cannot all be met; the last
@@ -81,54 +92,103 @@ def rake(
             own = F.coalesce(shares[F.col(name)], F.lit(0.0)) if targets[name] else F.lit(0.0)
         goals[name] = own if name in targets else F.pow(own, F.lit(flatten))
     raked = cells.withColumns({f"goal_{name}": goal.cast("double") for name, goal in goals.items()})
-    # Every marginal's goals are brought to a total of one over the values present.
-    for name in DIMENSIONS:
-        rows = F.count(F.lit(1)).over(Window.partitionBy(name))
-        raked = raked.withColumn(f"part_{name}", F.col(f"goal_{name}") / rows)
-    totals = raked.agg(*[F.sum(f"part_{name}").alias(name) for name in DIMENSIONS]).first()
-    raked = raked.withColumns({f"goal_{n}": F.col(f"goal_{n}") / F.lit(totals[n] or 1.0) for n in DIMENSIONS})
-    raked = raked.drop(*[f"part_{name}" for name in DIMENSIONS]).withColumn("weight", F.col("tokens").cast("double"))
+    tokens = F.col("tokens").cast("double")
+    if budget is None:
+        raked = raked.withColumns({"room": F.lit(float("inf")), "weight": tokens})
+    else:
+        wanted = reduce(and_, [F.col(f"goal_{name}") > 0 for name in DIMENSIONS])
+        raked = raked.withColumn("room", F.when(wanted, tokens).otherwise(0.0)).withColumn("weight", F.col("room"))
+    raked, total = _share_out(raked, budget)
 
     for _ in range(0, max_rounds, 4):
         for name in DIMENSIONS * 4:
-            held = F.sum("weight").over(Window.partitionBy(name))
-            raked = raked.withColumn(
-                "weight", F.when(held > 0, F.col("weight") * F.col(f"goal_{name}") / held).otherwise(0.0)
+            value, full = Window.partitionBy(name), F.col("weight") >= F.col("room")
+            whole = F.sum(F.when(full, F.col("weight")).otherwise(0.0)).over(value)
+            free = F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).over(value)
+            raked = raked.withColumns({"whole": whole, "free": free})
+            held, goal = F.col("whole") + F.col("free"), F.col(f"goal_{name}")
+            # Too much is taken from all cells alike; what is missing can only come from those with room left.
+            factor = (
+                F.when((held >= goal) & (held > 0), goal / held)
+                .when(F.col("free") > 0, (goal - F.col("whole")) / F.col("free"))
+                .otherwise(1.0)
             )
-        raked = materialize(raked)
+            raked = raked.withColumn("weight", F.least("room", F.col("weight") * factor))
+        raked = materialize(raked.drop("whole", "free"))
         gaps = [F.abs(F.sum("weight").over(Window.partitionBy(n)) - F.col(f"goal_{n}")) for n in DIMENSIONS]
         gap = raked.select(F.greatest(*gaps).alias("gap")).agg(F.max("gap")).first()[0]
-        if gap is None or gap < tolerance:
+        if gap is None or gap < tolerance * total:
             break
-    return raked.drop(*[f"goal_{name}" for name in DIMENSIONS])
+    return raked.drop("room", *[f"goal_{name}" for name in DIMENSIONS])
+
+
+def _share_out(cells: DataFrame, budget: float | None) -> tuple[DataFrame, float]:
+    """Bring every marginal's goals to one total, no goal above what its value holds; also returns the total.
+
+    What a value cannot fill goes to the others of its dimension, in proportion
+    to their goals, which may fill some of those in turn.
+    """
+    for name in DIMENSIONS:
+        value = Window.partitionBy(name)
+        # A value's goal is spread over its cells, so that a sum over cells is one over values.
+        part = F.col(f"goal_{name}") / F.count(F.lit(1)).over(value)
+        cells = cells.withColumns({f"part_{name}": part, f"held_{name}": F.sum("room").over(value)})
+    cells = materialize(cells)
+    total = 1.0 if budget is None else min(float(budget), cells.agg(F.sum("room")).first()[0] or 0.0)
+    scales = dict.fromkeys(DIMENSIONS, 0.0)
+    while True:
+        sums = []
+        for name, scale in scales.items():
+            filled = F.col(f"goal_{name}") * F.lit(scale) >= F.col(f"held_{name}")
+            sums.append(F.sum(F.when(filled, F.col("room")).otherwise(0.0)).alias(f"filled_{name}"))
+            sums.append(F.sum(F.when(filled, 0.0).otherwise(F.col(f"part_{name}"))).alias(f"open_{name}"))
+        found, before = cells.agg(*sums).first(), scales
+        scales = {
+            name: (total - found[f"filled_{name}"]) / found[f"open_{name}"] if found[f"open_{name}"] else before[name]
+            for name in DIMENSIONS
+        }
+        if all(scales[name] <= before[name] * (1 + 1e-9) for name in DIMENSIONS):
+            break
+    goals = {f"goal_{n}": F.least(F.col(f"goal_{n}") * F.lit(before[n]), F.col(f"held_{n}")) for n in DIMENSIONS}
+    return cells.withColumns(goals).drop(*[f"{kind}_{name}" for kind in ("part", "held") for name in DIMENSIONS]), total
 
 
 def mix(
-    documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, flatten: float = FLATTEN, seed: int = 42
+    documents: DataFrame,
+    targets: dict[str, dict[str, float]] | None = None,
+    flatten: float = FLATTEN,
+    seed: int = 42,
+    budget: int | None = None,
 ) -> DataFrame:
     """`documents` (`doc_id`, `text`, `source`, `lang`, any more) with their part in the mixture.
 
     Added: `topic` and `n_tokens` as `measure` gives them, `probability` and
-    `sampled`. Every row comes back; the mixture is those with `sampled`.
+    `sampled`. Every row comes back; the mixture is those with `sampled`, about
+    `budget` tokens (`DRAWN_SHARE` of the corpus unless stated).
     """
-    return draw(measure(documents), targets, flatten, seed)
+    return draw(measure(documents), targets, flatten, seed, budget)
 
 
 def draw(
-    counted: DataFrame, targets: dict[str, dict[str, float]] | None = None, flatten: float = FLATTEN, seed: int = 42
+    counted: DataFrame,
+    targets: dict[str, dict[str, float]] | None = None,
+    flatten: float = FLATTEN,
+    seed: int = 42,
+    budget: int | None = None,
 ) -> DataFrame:
     """`mix` for documents that `measure` has counted; reads them twice and needs no text."""
     cells = materialize(counted.groupBy(*DIMENSIONS).agg(F.sum(F.greatest("n_tokens", F.lit(1))).alias("tokens")))
-    small = cells.count() <= SMALL_CELLS
-    weighted = rake(cells.coalesce(1) if small else cells, targets, flatten).select(
+    n_cells, held = cells.agg(F.count(F.lit(1)), F.sum("tokens")).first()
+    small = n_cells <= SMALL_CELLS
+    budget = DRAWN_SHARE * (held or 0) if budget is None else budget
+    weighted = rake(cells.coalesce(1) if small else cells, targets, flatten, budget=budget).select(
         *[F.col(name).alias(f"__{name}") for name in DIMENSIONS], (F.col("weight") / F.col("tokens")).alias("__ratio")
     )
-    largest = weighted.agg(F.max("__ratio")).first()[0] or 1.0
     same_cell = reduce(and_, [F.col(name).eqNullSafe(F.col(f"__{name}")) for name in DIMENSIONS])
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
     return (
         counted.join(F.broadcast(weighted) if small else weighted, same_cell, "left")
-        .withColumn("probability", F.coalesce(F.col("__ratio") / F.lit(largest), F.lit(0.0)))
+        .withColumn("probability", F.coalesce(F.when(F.col("__ratio") > WHOLE, 1.0).otherwise(F.col("__ratio")), F.lit(0.0)))
         .withColumn("sampled", chance < F.col("probability"))
         .drop("__ratio", *[f"__{name}" for name in DIMENSIONS])
     )
