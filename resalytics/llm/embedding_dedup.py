@@ -4,7 +4,10 @@ Each pass gives every vector 64 sign bits of random projections and orders the
 vectors lexicographically by them, so similar vectors tend to sit close
 together. Every vector is compared with the next ones in that order, within a
 fixed window, by exact cosine; the pairs found in all passes are united into
-components. Several passes with other projections find what one misses.
+components. Several passes with other projections find what one misses. The
+more vectors there are, the more of them come between two similar ones, so the
+number of passes grows with the table (about with the fourth root at a cosine
+of 0.9) and a pair is found with the same chance at every size.
 
 The order is cut into blocks by position, each with the start of the next one
 attached, so a block is bounded whatever the hashes look like and no window is
@@ -22,7 +25,9 @@ vectors of their own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +39,9 @@ from resalytics.operators.components import connected_components
 from resalytics.session import materialize
 
 MIN_COSINE = 0.9
+#: Chance of finding a pair that is just similar enough and has no other neighbours, at least.
+FOUND = 0.99
+#: Passes made together, and the fewest that are made: bounds the vectors dealt out at a time.
 PASSES = 16
 WINDOW = 256
 BLOCK = 2048
@@ -64,12 +72,27 @@ def directions(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _codes(batches: Iterator[pd.DataFrame], passes: int) -> Iterator[pd.DataFrame]:
+def passes_needed(n: int, min_cosine: float, window: int) -> int:
+    """Passes that find a pair at `min_cosine` among `n` evenly spread vectors with a chance of `FOUND`.
+
+    Two vectors agree in a sign bit with a chance of one less their angle over
+    pi. If they agree in the first log2(n / window) bits, no more than a window
+    of vectors shares those bits, so the pass compares the two.
+    """
+    agree = 1 - math.acos(max(-1.0, min(1.0, min_cosine))) / math.pi
+    met = agree ** math.log2(max(n / window, 1))
+    if met >= FOUND:
+        return PASSES
+    needed = math.log(1 - FOUND) / math.log1p(-met) if met > 0 else n / window
+    return PASSES * max(1, math.ceil(needed / PASSES))
+
+
+def _codes(batches: Iterator[pd.DataFrame], passes: int, seed: int) -> Iterator[pd.DataFrame]:
     """For every vector and pass, the sign bits of 64 random projections as one number."""
     for batch in batches:
         rows = directions(batch["vector"])
         # Drawn row by row: a component has the same projections in every batch.
-        planes = np.random.default_rng(SEED).standard_normal((rows.shape[1], passes * 64))
+        planes = np.random.default_rng(seed).standard_normal((rows.shape[1], passes * 64))
         codes = np.packbits(rows @ planes > 0, axis=1).view(">i8").astype(np.int64)
         yield pd.DataFrame(
             {
@@ -95,10 +118,10 @@ def _window_links(block: pd.DataFrame, min_cosine: float, window: int, own: int)
     return pd.DataFrame({"src": src, "dst": dst})
 
 
-def _sweep_links(classes: DataFrame, min_cosine: float, passes: int, window: int) -> DataFrame:
-    """Edges between classes found in the windows of all passes."""
+def _sweep_links(classes: DataFrame, min_cosine: float, passes: int, window: int, seed: int) -> DataFrame:
+    """Edges between classes found in the windows of `passes` passes."""
     coded = classes.select("node", "vector").mapInPandas(
-        lambda batches: _codes(batches, passes), "sweep int, code long, node long"
+        lambda batches: _codes(batches, passes, seed), "sweep int, code long, node long"
     )
     n = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = materialize(
@@ -163,13 +186,14 @@ def _links_within(members: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int | None = None, window: int = WINDOW
 ) -> DataFrame:
     """Component and number of links of every vector (`vec_id`, `embedding`).
 
     Returns `vec_id`, `n_links` (other vectors linked directly),
     `component_id` (the smallest `vec_id` reachable) and `kept`, true for one
-    vector of each component.
+    vector of each component. Makes as many passes as `passes_needed` says
+    unless their number is given.
     """
     # A class is named by its smallest id.
     classes = materialize(
@@ -177,7 +201,14 @@ def near_duplicate_vectors(
         .groupBy(F.col("embedding").alias("vector"))
         .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     )
-    components = materialize(connected_components(_sweep_links(classes, min_cosine, passes, window)))
+    passes = passes or passes_needed(classes.count(), min_cosine, window)
+    links = [
+        _sweep_links(classes, min_cosine, min(PASSES, passes - first), window, SEED + first)
+        for first in range(0, passes, PASSES)
+    ]
+    if len(links) > 1:  # one after the other, so that only one group's vectors are on the way at a time
+        links = [materialize(found) for found in links]
+    components = materialize(connected_components(reduce(DataFrame.unionByName, links)))
     counts = _links_within(components.join(classes, "node"), min_cosine)
     found = (
         classes.join(components, "node", "left")
