@@ -16,6 +16,7 @@ from resalytics.llm.embedding_dedup import near_duplicate_vectors
 from resalytics.llm.html_text import extract_text
 from resalytics.llm.line_dedup import drop_repeated_lines
 from resalytics.llm.mixing import draw, measure
+from resalytics.llm.periodic_runs import find_runs
 from resalytics.llm.quality import score_quality
 from resalytics.llm.secret_scan import RULES, scan_versions
 from resalytics.llm.sharding import assign_shards
@@ -125,3 +126,22 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each page and its length."""
     pages = extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs in each text, the longest one, and checksums of all runs and of the text without repeats."""
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    by_length = F.transform(
+        "runs", lambda run: F.struct(-run["length"], run["start"], run["period"], run["length"]).cast(
+            "struct<order: long, start: long, period: long, length: long>"
+        )
+    )
+    longest = F.array_min(by_length)
+    return find_runs(documents.select("doc_id", "text")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
