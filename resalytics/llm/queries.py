@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from resalytics.llm.ann import build_index, search_index
 from resalytics.llm.byte_bpe import ByteBPE, token_count
+from resalytics.llm.dialogue_repair import cheapest_edits, diagnose, hash_turns, repair
 from resalytics.llm.embedding_dedup import near_duplicate_vectors
 from resalytics.llm.html_text import extract_text
 from resalytics.llm.line_dedup import drop_repeated_lines
@@ -23,6 +24,7 @@ from resalytics.llm.sharding import assign_shards
 from resalytics.llm.simhash import near_duplicate_classes
 from resalytics.session import materialize, scratch_folder
 
+EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 BASE_SECRETS = ("assign", "access", "hex")
 
 
@@ -145,3 +147,27 @@ def periodic_runs(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Faults of each conversation, its cheapest edits and a checksum of the repaired turns.
+
+    `conversations` (`conv_id`) names those that must be listed even if no turn of theirs is left.
+    """
+    turns = turns.select("conv_id", "turn", "role", "text")
+    edited = materialize(cheapest_edits(materialize(diagnose(turns))))
+    found = edited.join(
+        hash_turns(repair(turns, edited)).withColumnRenamed("conv_id", "of"), F.col("conv_id").eqNullSafe(F.col("of")), "left"
+    )
+    if conversations is not None:
+        ids = conversations.select("conv_id").distinct()
+        found = ids.join(found.withColumnRenamed("conv_id", "id"), F.col("conv_id").eqNullSafe(F.col("id")), "left")
+    return found.select(
+        "conv_id",
+        *[
+            F.coalesce(name, F.lit(0)).alias(name)
+            for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+        ],
+        F.coalesce("edits", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("repaired_sha256"),
+    )
