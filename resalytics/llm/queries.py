@@ -22,6 +22,7 @@ from resalytics.llm.quality import score_quality
 from resalytics.llm.secret_scan import RULES, scan_versions
 from resalytics.llm.sharding import assign_shards
 from resalytics.llm.simhash import near_duplicate_classes
+from resalytics.llm.suffix_dedup import drop_repeated_passages
 from resalytics.session import materialize, scratch_folder
 
 EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
@@ -171,3 +172,11 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame | None = Non
         F.coalesce("edits", F.lit("")).alias("audit"),
         F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("repaired_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from each document because a passage of 200 bytes around them comes again somewhere."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_passages(documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
