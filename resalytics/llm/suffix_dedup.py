@@ -293,7 +293,8 @@ def drop_repeated_passages(
         return documents.select(doc.alias("doc"), whole_text().cast("binary").alias("bytes"), *columns)
 
     anchors = with_doc().select("doc", F.explode(anchored("bytes")).alias("at")).select("doc", "at.*")
-    often = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # Written, so that both sides of the join are dealt anew and the rows of a very common anchor can be split.
+    often = materialize(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"))
     repeated = materialize(anchors.join(often.hint("shuffle_hash"), "gram", "left_semi"))
 
     kinds = materialize(
