@@ -12,7 +12,8 @@ begins again inside a part that was lost.
 The trees are trained on the pages themselves. Pages that mark their article
 (`article`, `main` and the like) serve as examples; half of them with those
 words hidden, so that the trees also learn from the text's distribution and
-work where nothing is marked. Training sees a bounded sample; extraction is one
+work where nothing is marked. If no page at all marks its article, everything
+counts as main text that is not named as page furniture. Training sees a bounded sample; extraction is one
 pass over all pages without a shuffle.
 
 Defined results: a NULL page is an empty one; a page without main text gives an
@@ -22,6 +23,7 @@ empty text; unclosed and misnested elements are closed as browsers do.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -46,7 +48,11 @@ INLINE = set(
     "sub sup time tt u var".split()
 )
 #: Elements whose content is never text of the page.
-UNSEEN = set("head script style template noscript iframe object svg math canvas audio video".split())
+UNSEEN = set("head title script style template noscript iframe object svg math canvas audio video".split())
+#: What may stand in a head; anything else ends it, as browsers do where the tags are left out.
+IN_HEAD = set("base link meta title script style template noscript".split())
+#: Elements of other languages, in which a tag that ends in a slash is closed.
+FOREIGN = {"svg", "math"}
 #: An element that starts closes an open one of these, unless a boundary lies between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
@@ -78,12 +84,17 @@ class Page(HTMLParser):
         self.tags, self.parents, self.words = ["#page"], [-1], [set()]
         self.blocks: list[list] = []  # element, pieces of text, characters inside links
         self.open: list[tuple[str, int]] = [("#page", 0)]
+        # Open elements by name: all of them, and those since each open boundary.
+        self.named: Counter[str] = Counter()
+        self.since = [Counter()]
         self.unseen = self.links = 0
         self.broken = True
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._pop(len(self.open) - 1)
         if tag in VOID:
             if tag == "br":
                 self.handle_data(" ")
@@ -91,7 +102,7 @@ class Page(HTMLParser):
             return
         if tag in INLINE:
             self.links += tag == "a"
-            self.open.append((tag, self.open[-1][1]))
+            self._push(tag, self.open[-1][1])
             return
         self._close_open(CLOSES.get(tag, {"p"}))
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop"))
@@ -99,14 +110,18 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1][1])
         self.words.append({tag, *words})
-        self.open.append((tag, len(self.tags) - 1))
+        self._push(tag, len(self.tags) - 1)
         self.unseen += tag in UNSEEN
         self.broken = True
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if any(self.named[name] for name in FOREIGN):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if not self.named[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name == tag:
@@ -116,6 +131,10 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._pop(len(self.open) - 1)
+        if self.open[-1][0] in ("#page", "html") and not data.isspace():
+            self.handle_starttag("body", [])
         if self.unseen:
             return
         element = self.open[-1][1]
@@ -126,7 +145,17 @@ class Page(HTMLParser):
         if self.links:
             self.blocks[-1][2] += len(data)
 
+    def _push(self, tag, element):
+        self.open.append((tag, element))
+        self.named[tag] += 1
+        if tag in BOUNDARY:
+            self.since.append(Counter())
+        else:
+            self.since[-1][tag] += 1
+
     def _close_open(self, tags):
+        if not any(self.since[-1][tag] for tag in tags):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name in tags:
@@ -136,7 +165,12 @@ class Page(HTMLParser):
                 return
 
     def _pop(self, at):
-        for name, _ in self.open[at:]:
+        for name, _ in reversed(self.open[at:]):
+            self.named[name] -= 1
+            if name in BOUNDARY:
+                self.since.pop()
+            else:
+                self.since[-1][name] -= 1
             self.unseen -= name in UNSEEN
             self.links -= name == "a"
             self.broken |= name not in INLINE
@@ -213,7 +247,8 @@ def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hidden[:, HIDDEN] = 0
             rows += [shown, hidden]
             labels += [inside, inside]
-        yield pd.DataFrame({"features": list(np.concatenate(rows)), "label": np.concatenate(labels).astype(float)})
+        if len(rows) > 1:
+            yield pd.DataFrame({"features": list(np.concatenate(rows)), "label": np.concatenate(labels).astype(float)})
 
 
 class BoostedTrees:

@@ -45,8 +45,10 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
     doc = F.struct(F.col("doc_id").alias("id"), digest(whole_text()).alias("text"))
     keyed = materialize(documents.select(doc.alias("__doc"), F.transform(lines, _line_key).alias("__keys")))
 
+    # Spark looks for repeats among strings by hashing, among binaries by comparing all with all.
+    different = F.transform(F.array_distinct(F.transform("__keys", F.hex)), F.unhex)
     repeated = (
-        keyed.select(F.explode(F.array_distinct("__keys")).alias("__key"))
+        keyed.select(F.explode(different).alias("__key"))
         .where(F.col("__key").isNotNull())
         .groupBy("__key")
         .agg(F.count(F.lit(1)).alias("__n"))
@@ -60,15 +62,18 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
         .groupBy(F.col("__doc").alias("__of"))
         .agg(F.collect_set("__pos").alias("__drops"))
     )
-    held = documents.withColumn("__doc", doc).join(
-        drops.hint("shuffle_hash"), F.col("__doc").eqNullSafe(F.col("__of")), "left"
+    # Split once into a column of its own: an expression inside `transform` runs again for every line.
+    held = (
+        documents.withColumn("__doc", doc)
+        .join(drops.hint("shuffle_hash"), F.col("__doc").eqNullSafe(F.col("__of")), "left")
+        .withColumn("__lines", lines)
     )
-    kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__drops")))
-    left = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__drops"))
+    left = F.array_join(F.transform(kept, lambda i: F.get("__lines", i)), "\n")
     return held.withColumns(
         {
-            "n_lines": F.size(lines).cast("long"),
+            "n_lines": F.size("__lines").cast("long"),
             "n_dropped": F.coalesce(F.size("__drops"), F.lit(0)).cast("long"),
             "text": F.when(F.col("__drops").isNull(), whole_text()).otherwise(left),
         }
-    ).drop("__doc", "__of", "__drops")
+    ).drop("__doc", "__of", "__drops", "__lines")

@@ -9,8 +9,11 @@ twice: a value with fewer tokens than its target asks for is kept whole, and the
 other values share the rest of the budget by their targets. A rare value thus
 never decides how much of the others is drawn.
 
+Less than everything is drawn only if a budget is stated.
+
 Whether a document is kept depends on a hash of its id and that probability:
-the choice is the same in every run and after a lost executor.
+the choice is the same in every run and after a lost executor. Documents
+without an id are told apart by their text.
 
 Defined results: NULL sources, languages or topics are values of their own; a
 document without words is kept with its cell's probability; a value that the
@@ -31,11 +34,10 @@ from resalytics.session import materialize
 DIMENSIONS = ("source", "lang", "topic")
 #: Exponent that flattens the corpus's own shares where no target shares are stated.
 FLATTEN = 0.9
-#: Part of the corpus's tokens that is drawn where no budget is stated.
-DRAWN_SHARE = 0.6
 #: Up to so many cells are raked in one task and broadcast to the documents.
 SMALL_CELLS = 100_000
 
+NAMELESS = "__nameless"
 #: A cell of which more than this part is to be drawn is kept whole: the rest is rounding.
 WHOLE = 1 - 1e-6
 
@@ -60,9 +62,15 @@ def rough_topic(text: str | Column = "text") -> Column:
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """`documents` with `n_tokens` (words) and `topic`: their own where they have that column, else `rough_topic`."""
+    """`documents` with `n_tokens` (words) and `topic`: their own where they have that column, else `rough_topic`.
+
+    Also a hash of the text in `NAMELESS` for those without a `doc_id`, which `draw` uses up.
+    """
     topic = F.col("topic") if "topic" in documents.columns else rough_topic()
-    return documents.withColumns({"topic": topic, "n_tokens": F.regexp_count(whole_text(), F.lit(WORD)).cast("long")})
+    counted = {"topic": topic, "n_tokens": F.regexp_count(whole_text(), F.lit(WORD)).cast("long")}
+    if "doc_id" in documents.columns:
+        counted[NAMELESS] = F.when(F.col("doc_id").isNull(), F.xxhash64(whole_text()))
+    return documents.withColumns(counted)
 
 
 def rake(
@@ -164,7 +172,7 @@ def mix(
 
     Added: `topic` and `n_tokens` as `measure` gives them, `probability` and
     `sampled`. Every row comes back; the mixture is those with `sampled`, about
-    `budget` tokens (`DRAWN_SHARE` of the corpus unless stated).
+    `budget` tokens, or all documents without one.
     """
     return draw(measure(documents), targets, flatten, seed, budget)
 
@@ -175,20 +183,26 @@ def draw(
     flatten: float = FLATTEN,
     seed: int = 42,
     budget: int | None = None,
+    share: float | None = None,
 ) -> DataFrame:
-    """`mix` for documents that `measure` has counted; reads them twice and needs no text."""
+    """`mix` for documents that `measure` has counted; reads them twice and needs no text.
+
+    The budget may be stated as a `share` of the corpus's tokens instead.
+    """
     cells = materialize(counted.groupBy(*DIMENSIONS).agg(F.sum(F.greatest("n_tokens", F.lit(1))).alias("tokens")))
     n_cells, held = cells.agg(F.count(F.lit(1)), F.sum("tokens")).first()
     small = n_cells <= SMALL_CELLS
-    budget = DRAWN_SHARE * (held or 0) if budget is None else budget
+    if budget is None:
+        budget = (1.0 if share is None else share) * (held or 0)
     weighted = rake(cells.coalesce(1) if small else cells, targets, flatten, budget=budget).select(
         *[F.col(name).alias(f"__{name}") for name in DIMENSIONS], (F.col("weight") / F.col("tokens")).alias("__ratio")
     )
     same_cell = reduce(and_, [F.col(name).eqNullSafe(F.col(f"__{name}")) for name in DIMENSIONS])
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
+    of = [name for name in ("doc_id", NAMELESS) if name in counted.columns]
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *of), 11) / F.lit(float(1 << 53))
     return (
         counted.join(F.broadcast(weighted) if small else weighted, same_cell, "left")
         .withColumn("probability", F.coalesce(F.when(F.col("__ratio") > WHOLE, 1.0).otherwise(F.col("__ratio")), F.lit(0.0)))
         .withColumn("sampled", chance < F.col("probability"))
-        .drop("__ratio", *[f"__{name}" for name in DIMENSIONS])
+        .drop("__ratio", NAMELESS, *[f"__{name}" for name in DIMENSIONS])
     )

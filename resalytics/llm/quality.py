@@ -1,17 +1,21 @@
 """Sort out junk documents without hand-made labels.
 
 Simple labellers look at one trait each (symbols, capitals, repeated words,
-variety of words, column marks, sentence ends, stop words) and vote good, bad or
-not at all. They overlap and disagree. Expectation-maximisation estimates from
+variety of words, column marks, sentence ends) and vote good, bad or not at all.
+None of them knows a language's words. They overlap and disagree. Expectation-maximisation estimates from
 the votes alone how each labeller votes on good and on bad documents, and with
 it how likely each combination of votes is to come from a good one. It needs
-only the number of documents per combination, at most 2,187 counts over the
+only the number of documents per combination, at most 729 counts over the
 whole corpus.
 
 Those likelihoods then serve as soft labels for a linear scorer on hashed word
 shapes, which also judges documents on which the labellers are silent. It is
 fitted on a bounded random sample and applied to every document in one pass.
 
+Texts in other scripts are read as if they had the spaces, stops and capitals of
+Latin ones: each character counts as a word where words are not set apart, and
+the spaces that part sentences in Thai and Lao as stops.
+
 Defined results: a NULL text is an empty one; a document without words has
 nothing to say for it and is rejected; an empty corpus gives an empty result.
 """
@@ -24,6 +28,7 @@ from collections.abc import Iterator
 from math import exp, log
 from operator import eq
 from typing import NamedTuple
+from unicodedata import category
 from zlib import crc32
 
 import numpy as np
@@ -50,11 +55,15 @@ SYMBOLS = b"#$%&*!<>{}~^=+\\|"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 COLUMN_MARKS = ("|", ";", "\t")
 SENTENCE_ENDS = (b". ", b".\n", b"? ", b"?\n", b"! ", b"!\n")
-#: Frequent short words of English, German, French and Spanish.
-STOP_WORDS = frozenset(
-    "the of and to in is that it for with der die das und ist von nicht ein zu den "
-    "le la les de des et est un une que el los se y en por con una".split()
-)
+#: Thai and Lao; these and Burmese, Khmer, kana and Chinese characters are written without spaces.
+UNSTOPPED = "\u0e00-\u0eff"
+UNSPACED = f"{UNSTOPPED}\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+#: These and Hebrew, Arabic, the scripts of India, Georgian, Ethiopic and Korean have no capitals.
+CASELESS = f"{UNSPACED}\u0590-\u0dff\u10d0-\u137f\uac00-\ud7af"
+#: Stops and commas of scripts that have their own.
+STOPS = dict.fromkeys("。．।॥۔։።။។", ". ") | {"！": "! ", "？": "? ", "؟": "? "} | dict.fromkeys("，、،፣၊", ", ")
+#: Texts with fewer words than this show their variety in full; longer ones need no more different words.
+VARIED_WORDS = 400
 
 #: What each labeller takes for good and for bad: shares of characters or words, ends included.
 LABELLERS = {
@@ -64,8 +73,20 @@ LABELLERS = {
     "variety": ((0.3, 1), (0, 0.15)),
     "columns": ((0, 0.02), (0.15, 1)),
     "sentences": ((0.03, 0.5), (0, 0.01)),
-    "stop_words": ((0.1, 0.7), (0, 0.03)),
 }
+OTHER_SCRIPT = re.compile(f"[{CASELESS}]")
+SENTENCE_START = re.compile(rf"(^\s*|[.?!]\s+)(?=[{CASELESS}])")
+SPACELESS = re.compile(f"(?=[{UNSPACED}])")
+SPACE_FOR_STOP = re.compile(rf"(?<=[{UNSTOPPED}])\s+(?=[{UNSTOPPED}])")
+LATIN_STOPS = str.maketrans(STOPS)
+
+
+def readable(text: str | None) -> str:
+    """The text with spaces between words, stops and a capital ahead of each sentence, if its script lacks them."""
+    if not text or text.isascii() or not OTHER_SCRIPT.search(text):
+        return text or ""
+    text = SPACE_FOR_STOP.sub(". ", text.translate(LATIN_STOPS))
+    return SENTENCE_START.sub(r"\1A", SPACELESS.sub(" ", text))
 
 
 def traits(text: str) -> tuple[float, ...]:
@@ -76,10 +97,9 @@ def traits(text: str) -> tuple[float, ...]:
         1 - len(raw.translate(None, SYMBOLS)) / characters if raw else 0.0,
         1 - len(raw.translate(None, CAPITALS)) / characters if raw else 0.0,
         sum(map(eq, words, words[1:])) / n,
-        len(set(words)) / n,
+        len(set(words)) / min(n, VARIED_WORDS),
         sum(map(words.count, COLUMN_MARKS)) / n,
         (sum(map(raw.count, SENTENCE_ENDS)) + raw.endswith((b".", b"?", b"!"))) / n,
-        sum(map(STOP_WORDS.__contains__, text.lower().split())) / n,
     )
 
 
@@ -120,7 +140,9 @@ class Signs(dict):
 
     def __missing__(self, code: int) -> str:
         character = chr(code)
-        sign = "a" if character.islower() else "A" if character.isupper() else "9" if character.isnumeric() else character
+        kind = category(character)
+        # Letters without case, and marks that belong to a letter, stand for small letters.
+        sign = "A" if kind in ("Lu", "Lt") else "a" if kind[0] in "LM" else "9" if kind[0] == "N" else character
         self[code] = sign
         return sign
 
@@ -181,12 +203,12 @@ class Scorer(NamedTuple):
 
 @F.pandas_udf(IntegerType())
 def _votes(texts: pd.Series) -> pd.Series:
-    return pd.Series([votes(text or "") for text in texts], dtype="int32")
+    return pd.Series([votes(readable(text)) for text in texts], dtype="int32")
 
 
 @F.udf(VectorUDT())
 def _shares(text):
-    return Vectors.sparse(SHAPE_BUCKETS, shape_shares(text or ""))
+    return Vectors.sparse(SHAPE_BUCKETS, shape_shares(readable(text)))
 
 
 def fit_scorer(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Scorer:
@@ -231,6 +253,6 @@ def score_quality(documents: DataFrame, scorer: Scorer | None = None) -> DataFra
     @F.pandas_udf("double")
     def quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([scorer.value.chance(text or "") for text in texts], dtype=float)
+            yield pd.Series([scorer.value.chance(readable(text)) for text in texts], dtype=float)
 
     return documents.withColumn("quality", quality("text")).withColumn("kept", F.col("quality") >= KEEP_FROM)

@@ -26,6 +26,8 @@ from resalytics.llm.suffix_dedup import drop_repeated_passages
 from resalytics.session import materialize, scratch_folder
 
 EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+#: Part of the corpus's tokens that the mixture draws.
+MIXTURE_SHARE = 0.6
 BASE_SECRETS = ("assign", "access", "hex")
 
 
@@ -97,7 +99,7 @@ def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability in the flattened mixture, and whether it is drawn."""
     # The texts are read once; what is drawn from are their counts.
     counted = materialize(measure(_table(spark, data_dir, "documents")).drop("text"))
-    return draw(counted).select(
+    return draw(counted, share=MIXTURE_SHARE).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
     )
 

@@ -14,8 +14,9 @@ small constant (a billion pairs take about a second of one core) and bounded
 memory: a task holds two tiles. Links leave a task as one edge per fingerprint.
 
 Defined results: NULL and empty texts have the fingerprint zero and link like
-any other; a text shorter than a shingle is one shingle; a document without an
-id keeps its fingerprint but takes no part in linking.
+any other; a text shorter than a shingle is one shingle; rows that repeat an id
+with another text are documents of their own; a document without an id belongs
+to a class but never names it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from resalytics.llm.text import small_text_batches
+from resalytics.llm.text import digest, small_text_batches, whole_text
 from resalytics.llm.union import edges, join_labels
 from resalytics.operators.components import connected_components
 from resalytics.session import materialize
@@ -52,8 +53,8 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(np.int64)[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """`doc_id` and `fingerprint` (long) of every document."""
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, *more: str) -> DataFrame:
+    """`doc_id` and `fingerprint` (long) of every document, and the columns named by `more`."""
 
     small_text_batches(documents.sparkSession)
 
@@ -61,7 +62,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(text or "", shingle_words) for text in texts], dtype="int64")
 
-    return documents.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return documents.select("doc_id", *more, fingerprint("text").alias("fingerprint"))
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int):
@@ -91,18 +92,11 @@ def close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int):
                 yield some[i], order_b[first + j]
 
 
-def near_duplicate_classes(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
-) -> DataFrame:
-    """Class of every document (`doc_id`, `text`): those reachable by links of `max_bits` bits or fewer.
-
-    Returns `doc_id`, `fingerprint` and `component_id`, the smallest `doc_id` of the class.
-    """
-    prints = materialize(fingerprints(documents, shingle_words))
+def _fingerprint_classes(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The class of each distinct `fingerprint` and the smallest `doc_id` in it, as `of`, `class` and `component_id`."""
     distinct = materialize(
-        prints.where(F.col("doc_id").isNotNull())
-        .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"))
+        prints.groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("first"))
         .withColumn("ones", F.bit_count("fingerprint").cast("int"))
     )
     # At most 65 rows: how many tiles the fingerprints with so many ones need.
@@ -111,10 +105,9 @@ def near_duplicate_classes(
     tiles = materialize(
         distinct.withColumn("part", F.pmod(F.xxhash64("fingerprint"), parts[F.col("ones")]).cast("int"))
         .groupBy("ones", "part")
-        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("rows"))
-        .select("ones", "part", F.col("rows.fingerprint").alias("prints"), F.col("rows.node").alias("nodes"))
+        .agg(F.collect_list("fingerprint").alias("prints"))
     )
-    right = tiles.toDF("ones_b", "part_b", "prints_b", "nodes_b")
+    right = tiles.toDF("ones_b", "part_b", "prints_b")
     pairs = (
         tiles.withColumn("ones_b", F.explode(F.sequence("ones", F.col("ones") + max_bits)))
         .join(right, "ones_b")
@@ -127,34 +120,52 @@ def near_duplicate_classes(
         labels = np.arange(len(a) + len(b))
         for i, j in close_pairs(a, b, max_bits):
             join_labels(labels, i, j + len(a))
-        src, dst = edges(labels, np.concatenate([row["nodes"], row["nodes_b"]]))
+        src, dst = edges(labels, np.concatenate([row["prints"], row["prints_b"]]))
         return pd.DataFrame({"src": src, "dst": dst})[src != dst]
 
     links = pairs.groupBy("ones", "part", "ones_b", "part_b").applyInPandas(compare, "src long, dst long")
-    components = connected_components(links)
-    classes = distinct.join(components, "node", "left").select(
-        F.col("fingerprint").alias("of"), F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(classes, F.col("fingerprint") == F.col("of"), "left").select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    linked = materialize(
+        distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left").select(
+            F.col("fingerprint").alias("of"), F.coalesce("component", "fingerprint").alias("class"), "first"
+        )
     )
+    named = linked.groupBy("class").agg(F.min("first").alias("component_id"))
+    return linked.drop("first").join(named, "class")
+
+
+def near_duplicate_classes(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """Class of every document (`doc_id`, `text`): those reachable by links of `max_bits` bits or fewer.
+
+    Returns `doc_id`, `fingerprint` and `component_id`, the smallest `doc_id` of the class.
+    """
+    prints = materialize(fingerprints(documents, shingle_words))
+    classes = _fingerprint_classes(prints, max_bits)
+    return prints.join(classes, F.col("fingerprint") == F.col("of")).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """`documents` with one document of each class, the one of smallest `doc_id`.
+    """`documents` with one row of each class: that of smallest `doc_id`, and of smallest digest if texts share it.
 
-    Rows that repeat a `doc_id` leave one; documents without an id all stay,
-    but for exact copies.
+    A row without an id stays only where its class has no other.
     """
-    classes = near_duplicate_classes(documents, shingle_words, max_bits)
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__copy")).distinct()
-    without_id = F.when(F.col("doc_id").isNull(), F.md5("text"))
-    same = Window.partitionBy("doc_id", without_id).orderBy("text")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"), digest(whole_text()).alias("text"))
+    prints = materialize(fingerprints(documents.withColumn("__row", row), shingle_words, "__row"))
+    classes = _fingerprint_classes(prints, max_bits)
+    chosen = (
+        prints.join(classes, F.col("fingerprint") == F.col("of"))
+        .groupBy("class")
+        .agg(F.min("__row").alias("__chosen"))
+        .select("__chosen")
+    )
+    same = Window.partitionBy("__row").orderBy(F.lit(1))
     return (
-        documents.join(copies.hint("shuffle_hash"), F.col("doc_id") == F.col("__copy"), "left_anti")
+        documents.withColumn("__row", row)
+        .join(chosen.hint("shuffle_hash"), F.col("__row") == F.col("__chosen"), "left_semi")
         .withColumn("__nth", F.row_number().over(same))
         .where(F.col("__nth") == 1)
-        .drop("__nth")
+        .drop("__row", "__nth")
     )
