@@ -14,7 +14,19 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resalytics.plans import buyers, bypass_risk, catalogue, experiments, mart, refunds, sales, shipping, web
+from resalytics.plans import (
+    buyers,
+    bypass_risk,
+    catalogue,
+    delivery_forecast,
+    experiments,
+    mart,
+    refunds,
+    sales,
+    shipping,
+    variant_ranges,
+    web,
+)
 from resalytics.session import ensure_checkpoint_dir, materialize, stream_checkpoint_root, table_root
 from resalytics.sources import ingest
 from resalytics.sources.tables import Tables, stream_source, table_path
@@ -238,11 +250,25 @@ def similar_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.similar_listings(Tables(spark, data_dir).products)
 
 
+def listing_status_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also keeps the table `listing_statuses`, which says when each listing had which status."""
+    t = Tables(spark, data_dir)
+    path = output_path(spark, data_dir, "listing_statuses")
+    statuses = catalogue.listing_statuses(t.product_history)
+    statuses.write.mode("overwrite").parquet(path)
+    return catalogue.listing_status_at_order(t.order_lines, t.products, spark.read.schema(statuses.schema).parquet(path))
+
+
 def unknown_sku_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return catalogue.unknown_sku_lines(t.order_lines, t.tickets, t.products)
 
 
+def delivery_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery_forecast.forecast(delivery_forecast.shipments(t.tickets, t.ticket_history, t.order_lines))
+
+
 # ---- refunds ---------------------------------------------------------------
 
 
@@ -352,6 +378,11 @@ def variant_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.variant_conversion_test(Tables(spark, data_dir).sessions(), reuse=materialize)
 
 
+def variant_gmv_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return variant_ranges.variant_gmv_ranges(t.sessions(), t.order_lines, t.products)
+
+
 def variant_sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.variant_sample_ratio_check(Tables(spark, data_dir).sessions())
 
