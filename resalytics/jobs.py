@@ -21,10 +21,15 @@ from resalytics.plans import (
     delivery_forecast,
     experiments,
     mart,
+    page_sequences,
+    price_trend,
     refunds,
     sales,
     shipping,
+    trade_network,
+    traffic_credit,
     variant_ranges,
+    visitor_overlap,
     web,
 )
 from resalytics.session import ensure_checkpoint_dir, materialize, stream_checkpoint_root, table_root
@@ -46,10 +51,15 @@ def _data_key(data_dir: str) -> str:
 
 
 def set_aside(spark: SparkSession, failing: DataFrame, data_dir: str, table: str) -> DataFrame:
-    """Write a check's failing rows to its quarantine table, replacing the last run's, and return them as stored."""
+    """Write a check's failing rows to its quarantine table and return them as stored."""
+    return keep(spark, failing, data_dir, table)
+
+
+def keep(spark: SparkSession, rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Write `rows` as the table `table`, replacing the last run's, and return them as stored."""
     path = output_path(spark, data_dir, table)
-    failing.write.mode("overwrite").parquet(path)
-    return spark.read.schema(failing.schema).parquet(path)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def output_path(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -122,6 +132,12 @@ def delivery_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
     return sales.delivery_price_quantiles_approx(Tables(spark, data_dir).order_lines)
 
 
+def delivery_price_trend_approx(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Also keeps the table `daily_delivery_prices`, from which any other number of days can be answered."""
+    daily = price_trend.daily_delivery_prices(Tables(spark, data_dir).order_lines)
+    return price_trend.delivery_price_trend_approx(keep(spark, daily, data_dir, "daily_delivery_prices"), days)
+
+
 def time_to_first_sale_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sales.time_to_first_sale_curve(t.products, t.order_lines)
@@ -301,6 +317,11 @@ def bypass_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return bypass_risk.open_refund_risks(t.refunds, t.refund_reviews, t.order_lines, t.products, t.product_history)
 
 
+def bypass_network_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return trade_network.bypass_network_risk(t.order_lines, t.refund_reviews)
+
+
 def refund_rate_by_reason_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return refunds.refund_rate_by_reason_monthly(t.refunds, t.order_lines)
@@ -430,6 +451,21 @@ def daily_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFram
     return web.daily_unique_visitors_approx(Tables(spark, data_dir).sessions())
 
 
+def visitor_overlap_approx(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Also keeps the table `daily_visitors`, from which any other number of days can be answered."""
+    daily = visitor_overlap.daily_visitors(Tables(spark, data_dir).sessions())
+    return visitor_overlap.visitor_overlap_approx(keep(spark, daily, data_dir, "daily_visitors"), days)
+
+
+def purchase_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_sequences.purchase_page_sequences(Tables(spark, data_dir).sessions(), reuse=materialize)
+
+
+def channel_removal_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return traffic_credit.channel_removal_credit(t.sessions(), t.session_sources, t.order_lines, reuse=materialize)
+
+
 def landing_page_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.landing_page_bounce_rate(Tables(spark, data_dir).sessions())
 

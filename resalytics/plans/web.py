@@ -220,13 +220,8 @@ def last_sourced_visit(orders: DataFrame, visits: DataFrame, lookback: int = LOO
     )
 
 
-def channel_sales_attribution(sessions: DataFrame, session_sources: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Orders and GMV per day, credited to the traffic source that last brought the visitor.
-
-    An order belongs to the earliest session that reports it. The latest
-    session of that visitor in the thirty days up to then that came from a
-    known source gets the whole order; without one it counts as direct.
-    """
+def web_orders(sessions: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Orders with post-cancel lines that a session reports: the earliest such session, the order's day and its GMV."""
     totals = (
         post_cancel_lines(order_lines)
         .groupBy("order_id")
@@ -234,9 +229,19 @@ def channel_sales_attribution(sessions: DataFrame, session_sources: DataFrame, o
     )
     first = F.min(F.struct("visitStartTime", "fullVisitorId", "visitId")).alias("first")
     orders = reported_orders(sessions).groupBy("order_id").agg(first).join(totals, "order_id")
+    return orders.select("first.*", "created_at", "gmv")
+
+
+def channel_sales_attribution(sessions: DataFrame, session_sources: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Orders and GMV per day, credited to the traffic source that last brought the visitor.
+
+    An order belongs to the earliest session that reports it. The latest
+    session of that visitor in the thirty days up to then that came from a
+    known source gets the whole order; without one it counts as direct.
+    """
     sourced = session_sources.where(F.col("medium") != DIRECT).select("fullVisitorId", "visitId", "medium").distinct()
     visits = sessions.select("fullVisitorId", "visitId", "visitStartTime").join(sourced, ["fullVisitorId", "visitId"])
-    credited = last_sourced_visit(orders.select("first.*", "created_at", "gmv"), visits)
+    credited = last_sourced_visit(web_orders(sessions, order_lines), visits)
     return credited.groupBy("created_at", F.coalesce("medium", F.lit(DIRECT)).alias("medium")).agg(
         F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(28,2)").alias("gmv")
     )
