@@ -18,6 +18,7 @@ from resalytics.plans import (
     buyers,
     bypass_risk,
     catalogue,
+    changed_relistings as relisting_changes,
     delivery_forecast,
     experiments,
     mart,
@@ -235,6 +236,10 @@ def relisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.relisted_products(Tables(spark, data_dir).products)
 
 
+def changed_relistings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relisting_changes.changed_relistings(Tables(spark, data_dir).products, reuse=materialize)
+
+
 def product_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return catalogue.product_status_as_of(t.product_history, t.products)
