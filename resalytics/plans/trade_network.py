@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ STEPS = 5
 
 
 def trades_between(order_lines: DataFrame, refund_reviews: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Trades and confirmed trades of each ordered pair of users who traded; every pair appears both ways.
+    """Trades and confirmed trades of each two users who traded, whoever bought: `one` comes before `other`.
 
     With `as_of`, only lines created and reviews closed before it count.
     """
@@ -35,17 +36,29 @@ def trades_between(order_lines: DataFrame, refund_reviews: DataFrame, as_of: dt.
         lines = lines.where(F.col("created_at") < F.lit(as_of))
         reviews = reviews.where(F.col("closed_at") < F.lit(as_of))
     cases = reviews.select("order_number", F.col("sku").alias("product_sku"), F.lit(1).alias("case")).distinct()
-    one_way = (
+    return (
         lines.join(cases, ["order_number", "product_sku"], "left")
-        .groupBy("customer_id", "seller_id")
+        .groupBy(F.least("customer_id", "seller_id").alias("one"), F.greatest("customer_id", "seller_id").alias("other"))
         .agg(F.count(F.lit(1)).alias("trades"), F.count("case").alias("confirmed"))
     )
-    pair = lambda a, b: F.struct(F.col(a).alias("user_id"), F.col(b).alias("partner"))
-    return (
-        one_way.select(F.explode(F.array(pair("customer_id", "seller_id"), pair("seller_id", "customer_id"))), "trades", "confirmed")
-        .groupBy("col.user_id", "col.partner")
-        .agg(F.sum("trades").alias("trades"), F.sum("confirmed").alias("confirmed"))
+
+
+def links_between(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """What each user's lift adds to another's in one step: `weight` times the lift of `giver` goes to `taker`.
+
+    A user's link to itself holds its own part instead. The links are laid out
+    by giver once and stay there, so that a step moves sums of lifts only.
+    """
+    spark = pairs.sparkSession
+    known = lambda name, number, total: users.select(F.col("user_id").alias(name), F.col("id").alias(number), F.col("trades").alias(total))
+    numbered = pairs.join(known("one", "a", "of_a"), "one").join(known("other", "b", "of_b"), "other")
+    link = lambda giver, taker, total: F.struct(
+        F.col(giver).alias("giver"), F.col(taker).alias("taker"), (FOLLOW * F.col("trades") / F.col(total)).alias("weight")
     )
+    links = numbered.select(F.inline(F.array(link("a", "b", "of_b"), link("b", "a", "of_a"))))
+    own = users.select(F.col("id").alias("giver"), F.col("id").alias("taker"), F.col("own").alias("weight"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return links.unionByName(own).repartition(parts, "giver").sortWithinPartitions("giver").persist(StorageLevel.DISK_ONLY)
 
 
 def bypass_network_risk(order_lines: DataFrame, refund_reviews: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -58,47 +71,55 @@ def bypass_network_risk(order_lines: DataFrame, refund_reviews: DataFrame, as_of
     """
     spark = order_lines.sparkSession
     pairs = materialize(trades_between(order_lines, refund_reviews, as_of))
-    users = pairs.groupBy("user_id").agg(F.sum("trades").alias("trades"), F.sum("confirmed").alias("confirmed"))
+    users = (
+        pairs.select(F.explode(F.array("one", "other")).alias("user_id"), "trades", "confirmed")
+        .groupBy("user_id")
+        .agg(F.sum("trades").alias("trades"), F.sum("confirmed").alias("confirmed"))
+    )
+    # Steps name users by number, which is shorter; written down, the numbers stay as they are.
+    users = materialize(users.withColumn("id", F.monotonically_increasing_id()))
     trades, confirmed = users.agg(F.sum("trades"), F.sum("confirmed")).first()
     if not confirmed:
         return users.select("user_id", "confirmed", F.lit(0.0).alias("score"), F.lit(0.0).alias("lift")).where("false")
 
     # A user's lift is its own part plus the mean lift of its trades' partners.
-    own = (1 - FOLLOW) * F.col("confirmed") / confirmed * trades / F.col("trades")
-    start = users.withColumn("own", own).withColumns({"lift": F.col("own"), "before": F.lit(0.0), "change": F.col("own")})
-    folder = scratch_folder(spark)
-    state = materialize(start, folder)
-    weight, error = 2.0, float("inf")
+    users = users.withColumn("own", (1 - FOLLOW) * F.col("confirmed") / confirmed * trades / F.col("trades"))
+    links = links_between(pairs, users)
+    itself = F.col("giver") == F.col("taker")
+    state = users.select(F.col("id").alias("giver"), F.col("own").alias("lift"), F.lit(0.0).alias("before"))
+    folder, weight, error = None, 2.0, float("inf")
     while True:
         for _ in range(STEPS):
-            passed = (
-                pairs.select("user_id", F.col("partner").alias("of"), F.col("trades").alias("shared"))
-                .join(state.select(F.col("user_id").alias("of"), F.col("lift").alias("partner_lift")), "of")
-                .groupBy("user_id")
-                .agg(F.sum(F.col("shared") * F.col("partner_lift")).alias("passed"))
-            )
             weight = 1 / (1 - FOLLOW**2 * weight / 4)
-            target = F.col("own") + FOLLOW * F.col("passed") / F.col("trades")
-            following = state.join(passed, "user_id").select(
-                "user_id", "trades", "confirmed", "own",
-                (F.lit(weight) * (target - F.col("before")) + F.col("before")).alias("lift"),
-                F.col("lift").alias("before"),
-                (target - F.col("lift")).alias("change"),
+            state = (
+                links.join(state, "giver")
+                .groupBy("taker")
+                .agg(
+                    F.sum(F.when(itself, F.col("weight")).otherwise(F.col("weight") * F.col("lift"))).alias("target"),
+                    F.max(F.when(itself, F.col("lift"))).alias("last"),
+                    F.max(F.when(itself, F.col("before"))).alias("before"),
+                )
+                .select(
+                    F.col("taker").alias("giver"),
+                    (F.lit(weight) * (F.col("target") - F.col("before")) + F.col("before")).alias("lift"),
+                    F.col("last").alias("before"),
+                    (F.col("target") - F.col("last")).alias("change"),
+                )
             )
-            # Written at every step: the next one reads it twice.
-            last_folder, folder = folder, scratch_folder(spark)
-            state = materialize(following, folder)
+        last_folder, folder = folder, scratch_folder(spark)
+        state = materialize(state, folder)
+        if last_folder:
             remove_scratch(spark, last_folder)
         last_error = error
-        change, least, reached, newly = state.agg(
+        change, least, newly = state.agg(
             F.max(F.abs("change")),
             F.min(F.when(F.col("before") != 0, F.col("before"))),
-            F.count_if(F.col("before") != 0),
             F.count_if((F.col("before") == 0) & (F.col("lift") != 0)),
         ).first()
         error = change / (1 - FOLLOW)
         if newly == 0 and (error <= TOLERANCE * least or error >= last_error):
             break
-    return state.select(
-        "user_id", "confirmed", (F.col("before") * F.col("trades") / trades).alias("score"), F.col("before").alias("lift")
+    links.unpersist()
+    return users.join(state.select(F.col("giver").alias("id"), F.col("before").alias("lift")), "id").select(
+        "user_id", "confirmed", (F.col("lift") * F.col("trades") / trades).alias("score"), "lift"
     )

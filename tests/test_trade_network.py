@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from resalytics.plans.trade_network import bypass_network_risk
+from resalytics.plans.trade_network import bypass_network_risk, links_between
 from tests.rows import DAY, line, table
 
 
@@ -52,3 +52,17 @@ def test_only_what_was_known_counts(spark):
     known = {r.user_id: r.confirmed for r in bypass_network_risk(lines, reviews, as_of=DAY + dt.timedelta(days=1)).collect()}
     assert known == {"b1": 1, "s1": 1, "s3": 0}
     assert bypass_network_risk(lines, table(spark, "refund_reviews")).collect() == []
+
+
+def test_a_step_leaves_the_links_where_they_are(spark):
+    pairs = spark.createDataFrame([("a", "b", 2), ("b", "c", 1)], "one string, other string, trades long")
+    users = spark.createDataFrame([("a", 0, 2, 0.1), ("b", 1, 3, 0.0), ("c", 2, 1, 0.0)], "user_id string, id long, trades long, own double")
+    links = links_between(pairs, users)
+    assert {(r.giver, r.taker): r.weight for r in links.collect()} == pytest.approx(
+        {(0, 0): 0.1, (1, 1): 0, (2, 2): 0, (0, 1): 0.85 * 2 / 3, (1, 0): 0.85, (1, 2): 0.85, (2, 1): 0.85 / 3}
+    )
+    lifts = users.selectExpr("id giver", "own lift").hint("merge")
+    plan = links.join(lifts, "giver")._jdf.queryExecution().executedPlan().toString()
+    links.unpersist()
+    above_links = plan.split("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_links and "Exchange" not in above_links
