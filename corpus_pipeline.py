@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from resalytics.llm.byte_bpe import add_token_ids
 from resalytics.llm.line_dedup import drop_repeated_lines
-from resalytics.llm.mixing import mix
+from resalytics.llm.mixing import mix, top_up
 from resalytics.llm.quality import score_quality
 from resalytics.llm.simhash import drop_near_duplicates
 from resalytics.session import materialize
 
 
-#: Tokens that the mixture draws; without a number it holds every document.
+#: Tokens that the mixture draws; without a number it holds every document, rarer kinds repeatedly.
 TOKEN_BUDGET: int | None = None
 
 
@@ -38,7 +38,13 @@ def drop_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents drawn for the target mixture of sources, languages and topics, up to `TOKEN_BUDGET`."""
+    """The documents in the target mixture of sources, languages and topics.
+
+    With a `TOKEN_BUDGET` they are drawn up to it. Without one all stay, and
+    those of rarer kinds come several times.
+    """
+    if TOKEN_BUDGET is None:
+        return top_up(documents)
     return mix(documents, budget=TOKEN_BUDGET).where("sampled").select(*documents.columns)
 
 

@@ -9,7 +9,8 @@ twice: a value with fewer tokens than its target asks for is kept whole, and the
 other values share the rest of the budget by their targets. A rare value thus
 never decides how much of the others is drawn.
 
-Less than everything is drawn only if a budget is stated.
+Less than everything is drawn only if a budget is stated. `top_up` meets the
+targets without leaving anything out: it repeats documents of rarer values.
 
 Whether a document is kept depends on a hash of its id and that probability:
 the choice is the same in every run and after a lost executor. Documents
@@ -34,6 +35,8 @@ from resalytics.session import materialize
 DIMENSIONS = ("source", "lang", "topic")
 #: Exponent that flattens the corpus's own shares where no target shares are stated.
 FLATTEN = 0.9
+#: How often `top_up` takes a document at most: texts seen more often than that teach a model little.
+REPEATS = 4
 #: Up to so many cells are raked in one task and broadcast to the documents.
 SMALL_CELLS = 100_000
 
@@ -189,20 +192,65 @@ def draw(
 
     The budget may be stated as a `share` of the corpus's tokens instead.
     """
+    cells, held, small = _count_cells(counted)
+    if budget is None:
+        budget = (1.0 if share is None else share) * held
+    return (
+        _with_ratio(counted, rake(cells, targets, flatten, budget=budget), small)
+        .withColumn("probability", F.coalesce(F.when(F.col("__ratio") > WHOLE, 1.0).otherwise(F.col("__ratio")), F.lit(0.0)))
+        .withColumn("sampled", _chance(counted, seed) < F.col("probability"))
+        .drop("__ratio", NAMELESS)
+    )
+
+
+def top_up(documents: DataFrame, flatten: float = FLATTEN, seed: int = 42, repeats: int = REPEATS) -> DataFrame:
+    """`documents`, every one at least once, those of rarer sources, languages and topics up to `repeats` times.
+
+    The mixture is as large as it must be for the most common value of each
+    dimension to meet its flattened share without losing a document.
+    """
+    counted = measure(documents)
+    cells, held, small = _count_cells(counted)
+    sizes = [float(held)]
+    for name in DIMENSIONS:
+        value = Window.partitionBy(name)
+        own = F.sum("tokens").over(value).cast("double")
+        goal = F.pow(own, F.lit(flatten))
+        # A value's goal is spread over its cells, so that a sum over cells is one over values.
+        sized = cells.select((goal / F.count(F.lit(1)).over(value)).alias("part"), (own / goal).alias("lack"))
+        sizes.append(sized.agg(F.sum("part") * F.max("lack")).first()[0] or 0.0)
+    # A cell has room for all its documents' repeats; the targets only depend on how the cells compare.
+    room = cells.withColumn("tokens", F.col("tokens") * repeats)
+    raked = rake(room, flatten=flatten, budget=max(sizes)).withColumn("tokens", F.col("tokens") / repeats)
+    times = F.greatest(F.lit(1.0), F.col("__ratio"))
+    # The part of a repeat that is left over falls to as large a part of the documents.
+    copies = F.floor(times) + (_chance(counted, seed) < times - F.floor(times)).cast("int")
+    return (
+        _with_ratio(counted, raked, small)
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+        .select(*documents.columns)
+    )
+
+
+def _count_cells(counted: DataFrame) -> tuple[DataFrame, int, bool]:
+    """Tokens of each combination of the dimensions, tokens of all, and whether the cells are few: then they share a partition."""
     cells = materialize(counted.groupBy(*DIMENSIONS).agg(F.sum(F.greatest("n_tokens", F.lit(1))).alias("tokens")))
     n_cells, held = cells.agg(F.count(F.lit(1)), F.sum("tokens")).first()
     small = n_cells <= SMALL_CELLS
-    if budget is None:
-        budget = (1.0 if share is None else share) * (held or 0)
-    weighted = rake(cells.coalesce(1) if small else cells, targets, flatten, budget=budget).select(
+    return cells.coalesce(1) if small else cells, held or 0, small
+
+
+def _with_ratio(counted: DataFrame, raked: DataFrame, small: bool) -> DataFrame:
+    """`counted` with `__ratio`, the weight of each document's cell over the cell's tokens."""
+    weighted = raked.select(
         *[F.col(name).alias(f"__{name}") for name in DIMENSIONS], (F.col("weight") / F.col("tokens")).alias("__ratio")
     )
     same_cell = reduce(and_, [F.col(name).eqNullSafe(F.col(f"__{name}")) for name in DIMENSIONS])
+    joined = counted.join(F.broadcast(weighted) if small else weighted, same_cell, "left")
+    return joined.drop(*[f"__{name}" for name in DIMENSIONS])
+
+
+def _chance(counted: DataFrame, seed: int) -> Column:
+    """A number from 0 to 1 that depends on the document alone."""
     of = [name for name in ("doc_id", NAMELESS) if name in counted.columns]
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *of), 11) / F.lit(float(1 << 53))
-    return (
-        counted.join(F.broadcast(weighted) if small else weighted, same_cell, "left")
-        .withColumn("probability", F.coalesce(F.when(F.col("__ratio") > WHOLE, 1.0).otherwise(F.col("__ratio")), F.lit(0.0)))
-        .withColumn("sampled", chance < F.col("probability"))
-        .drop("__ratio", NAMELESS, *[f"__{name}" for name in DIMENSIONS])
-    )
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *of), 11) / F.lit(float(1 << 53))
