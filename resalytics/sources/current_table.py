validate_sessions: move whole session rows once

Symptom: Checking the session shards shuffled some 70 times the size of the table, as each of its steps grouped whole sessions with all their hits anew.
Evidence: Over 302,411 sessions (14 MB), six shuffles of about 155 MB each: 945 MB written and read in all, 1,717 CPU seconds a GB, up to 170 MB in a task.
Fix: Failing rows are found on the key, date and problem alone. Clean rows are laid out once by shard, visitor and visit, which brings copies together and serves the write by shard as well. Shards left without clean rows are told by counts instead of a further pass. If copies differ, a usable one is now kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 511 s, shuffle 9.48 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.35 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 579 -> 273 MB; at 6 GB of input CPU 4196 -> 1518 s, shuffle 56.80 -> 9.83 GB, spill 41.25 -> 0.00 GB, read 4.70 -> 2.12 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 1845 -> 268 MB; with hot keys, at 1 GB of input CPU 870 -> 528 s, shuffle 9.48 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.35 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 579 -> 273 MB.

@@ -58,6 +58,24 @@ def _partition_dir(path: str, column: str, value) -> str:
     return f"{path.rstrip('/')}/{column}={text}"
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the partitions of the table at `path` for which `df` has rows, written as `df` is laid out."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
+
+
+def empty_partitions(df: DataFrame, path: str, partition_by: str, values: list) -> None:
+    """Replace the partitions `values` of the table at `path`, which has the columns of `df`, by empty ones."""
+    data_schema = StructType([f for f in df.schema.fields if f.name != partition_by])
+    for value in values:
+        empty = df.sparkSession.createDataFrame([], data_schema)
+        empty.write.mode("overwrite").parquet(_partition_dir(path, partition_by, value))
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: str, touched: list | None) -> None:
     """Replace exactly the `touched` partitions of the table at `path` with the rows of `df`.
 
@@ -67,21 +85,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: str, touched: list
     A touched partition for which `df` has no rows is replaced by an empty
     one; pass `touched=None` when every partition of `df` is new.
     """
-    (
-        df.hint("rebalance", partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    replace_partitions(df.hint("rebalance", partition_by), path, partition_by)
     if not touched:
         return
     written = {r[0] for r in df.select(partition_by).distinct().collect()}
-    spark = df.sparkSession
-    data_schema = StructType([f for f in df.schema.fields if f.name != partition_by])
-    for value in touched:
-        if value not in written:
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(_partition_dir(path, partition_by, value))
+    empty_partitions(df, path, partition_by, [value for value in touched if value not in written])
 
 
 def merge_newest(updates: DataFrame, path: str, key: str, version: str, partition_by: str) -> list:

@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 from resalytics.functions.dates import MICROS_PER_HOUR, parse_yyyymmdd, utc_date
 from resalytics.operators.orders import current_order_lines
 from resalytics.session import materialize
-from resalytics.sources.current_table import merge_newest, read_if_exists, record_commit, write_partitions
+from resalytics.sources.current_table import (
+    empty_partitions,
+    merge_newest,
+    read_if_exists,
+    record_commit,
+    replace_partitions,
+    write_partitions,
+)
 from resalytics.sources.tables import column_names, read_table, schema_of
 from resalytics.sources.version_log import append, read_log
 
@@ -24,6 +31,8 @@ ORDER_VERSION = "updated_at"
 ORDER_PARTITION = "order_date"
 ORDER_COLUMNS = column_names("order_lines")
 SESSION_KEY = ["fullVisitorId", "visitId", "table_suffix"]
+# The same columns, shard first: rows laid out in this order are also laid out by shard.
+SESSION_RANGE = ["table_suffix", "fullVisitorId", "visitId"]
 
 
 def order_line_problem() -> Column:
@@ -197,36 +206,44 @@ def ingest_session_shards(spark: SparkSession, data_dir: str, table_path: str, s
 QUARANTINE_COLUMNS = ["fullVisitorId", "visitId", "date", "table_suffix", "problem"]
 
 
+def session_problem() -> Column:
+    """Why a session row cannot be used (first reason that applies), or NULL.
+
+    `bad_date` (not a valid yyyyMMdd), `misfiled` (date differs from the last
+    eight characters of the shard name) or `no_hits` (NULL or empty hits,
+    counted on one field so that a scan for the problem alone reads no other).
+    """
+    return (
+        F.when(parse_yyyymmdd("date").isNull(), F.lit("bad_date"))
+        .when(F.col("date") != F.substring(F.col("table_suffix"), -8, 8), F.lit("misfiled"))
+        .when(F.coalesce(F.size("hits.hitNumber"), F.lit(0)) <= 0, F.lit("no_hits"))
+    )
+
+
 def session_problems(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split session rows into (failing rows with `problem`, clean rows, one copy each).
 
-    Rows equal in visitor, visit and shard are copies, so copies are found by
-    grouping on those three columns; the group keeps one full row and its
-    copy count, and every copy after the first is a `repeat`. The kept copy
-    is then checked in order: `bad_date` (not a valid yyyyMMdd), `misfiled`
-    (date differs from the last eight characters of the shard name) and
-    `no_hits` (NULL or empty hits).
+    Rows equal in visitor, visit and shard are copies. One of them is kept, a
+    usable one if there is any, and every other is a `repeat`. Failing rows
+    are found without moving any hits. Whole rows are moved once, into ranges
+    of shard, visitor and visit: copies meet there, and a shard lies in few
+    ranges, so the clean rows can be written by shard as they are.
     """
-    others = [c for c in sessions.columns if c not in SESSION_KEY]
-    grouped = sessions.groupBy(*SESSION_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"), F.any_value(F.struct(*others)).alias("_row")
+    counted = (
+        sessions.select(*SESSION_KEY, F.struct(session_problem().alias("problem"), "date").alias("row"))
+        .groupBy(*SESSION_KEY)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("row").alias("kept"))
     )
-    kept = grouped.select(*SESSION_KEY, "_copies", "_row.*")
-    repeats = kept.where(F.col("_copies") > 1).select(
-        "fullVisitorId",
-        "visitId",
-        "date",
-        "table_suffix",
-        F.explode(F.array_repeat(F.lit("repeat"), (F.col("_copies") - 1).cast("int"))).alias("problem"),
+    repeats = F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int"))
+    problems = F.array_compact(F.concat(repeats, F.array("kept.problem")))
+    failing = counted.select(
+        "fullVisitorId", "visitId", "kept.date", "table_suffix", F.explode(problems).alias("problem")
     )
-    problem = (
-        F.when(parse_yyyymmdd("date").isNull(), F.lit("bad_date"))
-        .when(F.col("date") != F.substring(F.col("table_suffix"), -8, 8), F.lit("misfiled"))
-        .when(F.coalesce(F.size("hits"), F.lit(0)) <= 0, F.lit("no_hits"))
+    clean = (
+        sessions.where(session_problem().isNull())
+        .repartitionByRange(*SESSION_RANGE)
+        .dropDuplicates(SESSION_RANGE)
     )
-    checked = kept.withColumn("problem", problem)
-    failing = checked.where(F.col("problem").isNotNull()).select(*QUARANTINE_COLUMNS).unionByName(repeats)
-    clean = checked.where(F.col("problem").isNull()).select(*sessions.columns)
     return failing, clean
 
 
@@ -236,10 +253,14 @@ def validate_sessions(spark: SparkSession, data_dir: str, quarantine_path: str,
     Returns the quarantined rows as stored.
     """
     sessions = read_table(spark, data_dir, "sessions")
-    shards = [row[0] for row in sessions.select("table_suffix").distinct().collect()]
+    rows = dict(sessions.groupBy("table_suffix").count().collect())
     failing, clean = session_problems(sessions)
-    for df, path in ((failing, quarantine_path), (clean, clean_path)):
-        write_partitions(df, path, "table_suffix", shards)
+    failing = materialize(failing)
+    failed = dict(failing.groupBy("table_suffix").count().collect())
+    write_partitions(failing, quarantine_path, "table_suffix", list(rows))
+    replace_partitions(clean, clean_path, "table_suffix")
+    # Every row is either failing or clean, so these shards have no clean rows.
+    empty_partitions(clean, clean_path, "table_suffix", [shard for shard in rows if rows[shard] == failed.get(shard)])
     schema = StructType.fromDDL("fullVisitorId string, visitId bigint, date string, problem string, table_suffix string")
     stored = read_if_exists(spark, quarantine_path, schema)
     if stored is None:

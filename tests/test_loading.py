@@ -6,6 +6,29 @@ from pyspark.sql import functions as F
 
 from resalytics.sources import ingest
 from resalytics.sources.tables import read_table, schema_of
+from tests.rows import table
+
+
+def session(visit: int, day: str = "20210701", shard: str | None = None, hits: int | None = 1, **columns) -> dict:
+    """Visit number `visit` of visitor `v1`, with so many page views."""
+    views = None if hits is None else [(n, "PAGE", ("/",), None, None, None, []) for n in range(1, hits + 1)]
+    return {
+        "fullVisitorId": "v1", "visitId": visit, "visitStartTime": visit, "date": day, "totals": (hits,), "hits": views,
+        "table_suffix": shard or day, **columns,
+    }
+
+
+def exchanges(df) -> list[str]:
+    """The shuffles of a query's plan, each with the columns that it moves."""
+    plan = df._jdf.queryExecution().executedPlan()
+    found, nodes = [], [plan.inputPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append(f"{node.outputPartitioning()} of {node.output()}")
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return found
 
 
 def test_session_shards_select_by_prefix(spark, odd, tmp_path):
@@ -40,3 +63,40 @@ def test_shard_names_of_digits_stay_text(spark, tmp_path):
     spark.createDataFrame(sessions, schema_of("sessions")).write.parquet(str(data / "sessions.parquet"))
     hits = ingest.ingest_session_shards(spark, str(data), str(tmp_path / "hits"))
     assert [r.table_suffix for r in hits.collect()] == ["20211101"]
+
+
+def test_whole_sessions_are_moved_once(spark):
+    failing, clean = ingest.session_problems(table(spark, "sessions", session(1), session(2)))
+    assert not any("hits" in moved for moved in exchanges(failing))
+    (moved,) = exchanges(clean)
+    assert moved.startswith("rangepartitioning(table_suffix")
+
+
+def test_each_session_row_is_either_clean_or_set_aside(spark):
+    rows = [
+        session(1), session(1), session(1), session(2, "20210231"), session(3, shard="20210702"), session(4, hits=0),
+        session(5, hits=None), session(5, hits=None), session(6, shard="intraday_20210701"), session(None), session(None),
+    ]
+    failing, clean = ingest.session_problems(table(spark, "sessions", *rows))
+    assert sorted((r.visitId or 0, r.date, r.problem) for r in failing.collect()) == [
+        (0, "20210701", "repeat"), (1, "20210701", "repeat"), (1, "20210701", "repeat"), (2, "20210231", "bad_date"),
+        (3, "20210701", "misfiled"), (4, "20210701", "no_hits"), (5, "20210701", "no_hits"), (5, "20210701", "repeat"),
+    ]
+    assert sorted((r.visitId or 0, len(r.hits)) for r in clean.collect()) == [(0, 1), (1, 1), (6, 1)]
+
+
+def test_copies_that_differ_leave_the_usable_one(spark):
+    failing, clean = ingest.session_problems(table(spark, "sessions", session(1, hits=0), session(1, hits=3)))
+    assert [r.problem for r in failing.collect()] == ["repeat"]
+    assert [len(r.hits) for r in clean.collect()] == [3]
+
+
+def test_a_shard_without_clean_sessions_is_emptied(spark, tmp_path):
+    source, quarantine, clean = (str(tmp_path / name) for name in ("data", "quarantine", "clean"))
+    for hits, problems, kept in ((1, [], [1, 2]), (0, ["no_hits"], [2])):
+        sessions = table(spark, "sessions", session(1, hits=hits), session(2, "20210702"))
+        sessions.write.mode("overwrite").parquet(f"{source}/sessions.parquet")
+        spark.catalog.refreshByPath(source)
+        failing = ingest.validate_sessions(spark, source, quarantine, clean)
+        assert [r.problem for r in failing.collect()] == problems
+        assert sorted(r.visitId for r in spark.read.parquet(clean).collect()) == kept
