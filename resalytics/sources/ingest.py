ingest_session_shards: move sessions once, before their hits become rows

Symptom: Loading the hits shuffled 25 times the size of the sessions table: every hit was moved with its session's fields, once to drop repeats and once more to write by shard.
Evidence: Over 302,411 sessions (14 MB) with 2,477,010 hits: 343 MB written and read in two shuffles, 1,482 CPU seconds a GB, up to 168 MB in a task.
Fix: Sessions are laid out by shard, visitor and visit while their hits are still one array. Repeats meet there and are dropped by the same sort that the write by shard needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 624 -> 588 s, shuffle 3.76 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 604 -> 822 MB; at 6 GB of input CPU 2980 -> 2187 s, shuffle 20.95 -> 6.43 GB, spill 9.53 -> 0.00 GB, read 4.91 -> 2.92 GB, longest task 85 -> 33 s, peak JVM execution memory of a task 1778 -> 822 MB; with hot keys, at 1 GB of input CPU 660 -> 583 s, shuffle 3.76 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 604 -> 822 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from resalytics.functions.dates import MICROS_PER_HOUR, parse_yyyymmdd, utc_date
-from resalytics.operators.orders import current_order_lines
+from resalytics.operators.orders import current_order_lines, latest_per_key
 from resalytics.session import materialize
 from resalytics.sources.current_table import (
     empty_partitions,
@@ -152,7 +152,10 @@ def flatten_session_hits(sessions: DataFrame, suffix_prefix: str = "") -> DataFr
 
     Only the hit fields used downstream are taken from the nested array
     (`arrays_zip` of single fields), so the scan prunes the rest of the hit
-    struct. Repeated copies of a session row collapse in the final distinct.
+    struct. Sessions are moved before their hits become rows, into ranges of
+    shard, visitor and visit. Copies of a session meet there and collapse; one
+    sort, shard first, then drops equal hits that are left and suits a write
+    by shard.
     """
     if suffix_prefix:
         sessions = sessions.where(F.col("table_suffix").startswith(suffix_prefix))
@@ -165,20 +168,22 @@ def flatten_session_hits(sessions: DataFrame, suffix_prefix: str = "") -> DataFr
         F.col("hits.transaction.transactionId").alias("transaction_id"),
         F.transform("hits", lambda h: F.coalesce(F.size(h["experiment"]), F.lit(-1))).alias("n_experiments"),
     )
-    rows = sessions.select(
+    kept = sessions.select(
         "fullVisitorId",
         "visitId",
         "visitStartTime",
         "date",
         "table_suffix",
         F.col("totals.pageviews").alias("pageviews"),
-        F.explode(zipped).alias("h"),
-    )
-    return rows.select(
+        zipped.alias("hits"),
+    ).repartitionByRange(*SESSION_RANGE).distinct()
+    hits = kept.select(*HIT_COLUMNS[:6], F.explode("hits").alias("h")).select(
         *HIT_COLUMNS[:6],
         *(F.col(f"h.{c}").alias(c) for c in HIT_COLUMNS[6:12]),
         F.greatest(F.col("h.n_experiments"), F.lit(0)).cast("int").alias("n_experiments"),
-    ).distinct()
+    )
+    whole_row = [*SESSION_RANGE, *(c for c in HIT_COLUMNS if c not in SESSION_RANGE)]
+    return latest_per_key(hits, whole_row, [F.col("hitNumber")])
 
 
 def ingest_session_shards(spark: SparkSession, data_dir: str, table_path: str, suffix_prefix: str = "") -> DataFrame:
@@ -189,13 +194,7 @@ def ingest_session_shards(spark: SparkSession, data_dir: str, table_path: str, s
     Returns the hits of the kept shards as stored.
     """
     hits = flatten_session_hits(read_table(spark, data_dir, "sessions"), suffix_prefix)
-    (
-        hits.hint("rebalance", "table_suffix")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table_suffix")
-        .parquet(table_path)
-    )
+    replace_partitions(hits, table_path, "table_suffix")
     # Declared, as shard names of digits alone would be read back as numbers.
     stored = spark.read.schema(hits.schema).parquet(table_path)
     if suffix_prefix:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from resalytics.sources import ingest
 from resalytics.sources.tables import read_table, schema_of
+from tests.plans import exchanges
 from tests.rows import table
 
 
@@ -18,19 +19,6 @@ def session(visit: int, day: str = "20210701", shard: str | None = None, hits: i
     }
 
 
-def exchanges(df) -> list[str]:
-    """The shuffles of a query's plan, each with the columns that it moves."""
-    plan = df._jdf.queryExecution().executedPlan()
-    found, nodes = [], [plan.inputPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
-    while nodes:
-        node = nodes.pop()
-        if node.nodeName() == "Exchange":
-            found.append(f"{node.outputPartitioning()} of {node.output()}")
-        children = node.children()
-        nodes += [children.apply(i) for i in range(children.size())]
-    return found
-
-
 def test_session_shards_select_by_prefix(spark, odd, tmp_path):
     table = str(tmp_path / "hits")
     # Collected now: the second load rewrites files the first result reads.
@@ -100,3 +88,24 @@ def test_a_shard_without_clean_sessions_is_emptied(spark, tmp_path):
         failing = ingest.validate_sessions(spark, source, quarantine, clean)
         assert [r.problem for r in failing.collect()] == problems
         assert sorted(r.visitId for r in spark.read.parquet(clean).collect()) == kept
+
+
+def test_sessions_are_moved_once_before_their_hits_become_rows(spark):
+    (moved,) = exchanges(ingest.flatten_session_hits(table(spark, "sessions", session(1), session(2))))
+    assert moved.startswith("rangepartitioning(table_suffix") and "hits" in moved
+
+
+def test_equal_hits_count_once(spark):
+    hit = (1, "PAGE", ("/",), None, None, None, None)
+    other = (1, "EVENT", None, None, ("add",), None, [("e", "1"), ("f", "2")])
+    rows = [
+        session(1, hits=2), session(1, hits=2), session(2, hits=0), session(3, hits=None),
+        session(4, hits=None) | {"hits": [hit, hit, other]}, session(4, hits=None) | {"hits": [hit]},
+        session(None), session(None), session(5, shard="intraday_20210701"),
+    ]
+    hits = ingest.flatten_session_hits(table(spark, "sessions", *rows))
+    assert hits.columns == ingest.HIT_COLUMNS
+    assert sorted((r.visitId or 0, r.hitNumber, r.type, r.page_path or "", r.n_experiments) for r in hits.collect()) == [
+        (0, 1, "PAGE", "/", 0), (1, 1, "PAGE", "/", 0), (1, 2, "PAGE", "/", 0),
+        (4, 1, "EVENT", "", 2), (4, 1, "PAGE", "/", 0), (5, 1, "PAGE", "/", 0),
+    ]
