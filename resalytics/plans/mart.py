@@ -27,7 +27,7 @@ def order_line_mart(
 ) -> DataFrame:
     """One row per current order line, whatever its status, with listing, refunds, shipping dates and web sessions."""
     listing = products.groupBy(F.col("sku").alias("product_sku")).agg(
-        F.min(F.struct("product_id", "created_at")).alias("listing")
+        F.min(F.struct("product_id", utc_date("created_at").alias("listed_on"))).alias("listing")
     )
     refunded = (
         refunds.distinct()
@@ -50,28 +50,33 @@ def order_line_mart(
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("n_sessions"))
     )
-    item = ["order_number", "product_sku"]
-    order_date = utc_date("created_at")
-    return (
-        current_order_lines(order_lines)
-        .join(refunded, item, "left")
-        .join(shipped, item, "left")
-        .join(listing, "product_sku", "left")
-        .join(visits, "order_id", "left")
-        .select(
+    # Each join moves all lines: they are cut to what the table needs first.
+    lines = current_order_lines(
+        order_lines.select(
             "order_product_id",
             "order_id",
             "order_number",
             "product_sku",
             "customer_id",
             "seller_id",
-            order_date.alias("order_date"),
+            utc_date("created_at").alias("order_date"),
             "gmv",
             "delivery_price",
             "delivery_provider",
             is_post_cancel().alias("is_post_cancel"),
+            "updated_at",
+        )
+    ).drop("updated_at")
+    item = ["order_number", "product_sku"]
+    return (
+        lines.join(refunded, item, "left")
+        .join(shipped, item, "left")
+        .join(listing, "product_sku", "left")
+        .join(visits, "order_id", "left")
+        .select(
+            *lines.columns,
             F.col("listing.product_id").alias("product_id"),
-            F.datediff(order_date, utc_date("listing.created_at")).alias("days_listed"),
+            F.datediff("order_date", "listing.listed_on").alias("days_listed"),
             F.coalesce("refunded_amount", F.lit(0)).cast("decimal(28,2)").alias("refunded_amount"),
             "pickup_date",
             "delivery_date",
